@@ -52,30 +52,54 @@ def _finite(x: Column) -> Column:
     return ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))
 
 
-def decode_columns(value: Column, dialect: str) -> tuple[dict[str, Column], Column]:
-    """Typed column expressions and the rejection reason for one message column.
+def decode_messages(log: DataFrame, dialect: str, value_column: str = "value") -> DataFrame:
+    """All input columns plus the twelve decoded columns and ``reject_reason``.
 
-    Returns a mapping from each transaction column to its decoded expression,
-    and a string expression that is null for a valid message and otherwise
-    names the first rule the message breaks.
+    Decoded columns are meaningful only where ``reject_reason`` is null. The
+    work is split into successive projections (parse once, look each field up
+    once, type each field once) so that the optimizer never re-evaluates the
+    JSON parse inside the many branches of the rule checks.
     """
     keys = DIALECT_KEYS[dialect]
     amount_optional = dialect == "camel"
-    parsed = F.try_parse_json(value)
+    carried = [F.col(c) for c in log.columns]
+    value = F.col(value_column)
+
+    # Parse "[" + text + "]" once: a standard object followed by anything but
+    # white space does not parse, unless a "]" in the text closes the array
+    # early; only such texts get a second, array-length check.
+    wrapped = F.concat(F.lit("["), value, F.lit("]"))
+    parsed = log.select(*carried, F.try_parse_json(wrapped).alias("_wrapped"))
+    whole = F.when(
+        value.contains("]"), F.coalesce(F.json_array_length(wrapped) == 1, F.lit(False))
+    ).otherwise(F.lit(True))
     is_object = (
-        parsed.isNotNull()
+        F.col("_wrapped").isNotNull()
+        & F.variant_get(F.col("_wrapped"), "$[1]", "variant").isNull()
         & value.rlike(JSON_OBJECT_START)
-        & F.coalesce(F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1, F.lit(False))
+        & whole
+    )
+    parsed = parsed.select(*carried, is_object.alias("_object"), "_wrapped")
+    fields = parsed.select(
+        *carried,
+        "_object",
+        *[F.variant_get(F.col("_wrapped"), f"$[0].{key}", "variant").alias(f"_raw{i}") for i, key in enumerate(keys)],
     )
+    kinds = fields.select(
+        *carried,
+        "_object",
+        *[F.col(f"_raw{i}") for i in range(len(keys))],
+        *[F.schema_of_variant(F.col(f"_raw{i}")).alias(f"_kind{i}") for i in range(len(keys))],
+        *[F.try_variant_get(F.col(f"_raw{i}"), "$", "string").alias(f"_text{i}") for i in range(len(keys))],
+    )
+
     typed: dict[str, Column] = {}
     checks: list[tuple[Column, str]] = [
         (value.isNull(), "null value"),
-        (~is_object, "not a JSON object"),
+        (~F.col("_object"), "not a JSON object"),
     ]
-    for column, key in zip(TRANSACTION_COLUMNS, keys):
-        raw = F.variant_get(parsed, f"$.{key}", "variant")
-        kind = F.schema_of_variant(raw)
-        text = F.try_variant_get(raw, "$", "string")
+    for i, (column, key) in enumerate(zip(TRANSACTION_COLUMNS, keys)):
+        raw, kind, text = F.col(f"_raw{i}"), F.col(f"_kind{i}"), F.col(f"_text{i}")
         is_text = kind == "STRING"
         is_null = kind == "VOID"
         absent = raw.isNull()
@@ -112,18 +136,13 @@ def decode_columns(value: Column, dialect: str) -> tuple[dict[str, Column], Colu
             stamp = F.when(is_text & text.rlike(DATE_TEXT), wall.try_cast("timestamp_ntz"))
             typed[column] = stamp
             checks.append((~absent & stamp.isNull(), f"{key} is not a calendar time"))
-    reason = F.coalesce(*[F.when(cond, F.lit(msg)) for cond, msg in checks])
-    return typed, reason
 
-
-def decode_messages(log: DataFrame, dialect: str, value_column: str = "value") -> DataFrame:
-    """All input columns plus the twelve decoded columns and ``reject_reason``.
-
-    Decoded columns are meaningful only where ``reject_reason`` is null.
-    """
-    typed, reason = decode_columns(F.col(value_column), dialect)
+    reason = F.coalesce(*[F.when(cond, F.lit(msg)) for cond, msg in checks])
     extra = [c for c in log.columns if c not in typed]
-    return log.select(*[F.col(c) for c in extra], *[typed[c].alias(c) for c in TRANSACTION_COLUMNS], reason.alias(REASON_COLUMN))
+    outputs = [*[F.col(c).alias(c) for c in extra], *[typed[c].alias(c) for c in TRANSACTION_COLUMNS], reason.alias(REASON_COLUMN)]
+    # A one-row generator ends the chain: the optimizer does not push filters on
+    # its output below it, so filtering on the reason never re-inlines the parse.
+    return kinds.select(F.inline(F.array(F.struct(*outputs))))
 
 
 def valid_transactions(decoded: DataFrame) -> DataFrame:
