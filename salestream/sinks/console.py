@@ -10,9 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
+def format_row(row) -> str:
+    """One console line: the row's fields separated by ``|``, nulls empty."""
+    return "|".join("" if v is None else str(v) for v in row)
+
+
 def _print_partition(rows) -> None:
     for row in rows:
-        print("|".join("" if v is None else str(v) for v in row), flush=False)
+        print(format_row(row))
 
 
 def print_rows(df: DataFrame) -> None:
