@@ -1,0 +1,79 @@
+"""A seeded, distributed generator of sales transactions.
+
+Each row is a pure function of (seed, row number): every field is drawn from
+an MD5 hash of the seed, the row number and the field name, so the output does
+not depend on partitioning and can be regenerated anywhere. Rows are spaced
+five seconds apart from a start time, and the amount is price times quantity,
+unrounded.
+"""
+
+from __future__ import annotations
+
+import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from salestream.functions.encode import camel_message
+
+# Value domains of the generated fields.
+PRODUCT_IDS = ["product1", "product2", "product3", "product4", "product5", "product6"]
+PRODUCT_NAMES = ["laptop", "mobile", "tablet", "watch", "headphone", "speaker"]
+CATEGORIES = ["electronic", "fashion", "grocery", "home", "beauty", "sports"]
+BRANDS = ["apple", "samsung", "oneplus", "mi", "boat", "sony"]
+CURRENCIES = ["USD", "GBP"]
+PAYMENT_METHODS = ["credit_card", "debit_card", "online_transfer"]
+SPACING_SECONDS = 5
+
+
+def _draw(seed: int, field: str) -> Column:
+    """A non-negative 60-bit integer drawn for ``field`` of the current row."""
+    digest = F.md5(F.concat_ws(":", F.lit(str(seed)), F.col("id").cast("string"), F.lit(field)))
+    return F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint")
+
+
+def _choice(seed: int, field: str, values: list[str]) -> Column:
+    return F.element_at(F.array(*[F.lit(v) for v in values]), (F.pmod(_draw(seed, field), F.lit(len(values))) + 1).cast("int"))
+
+
+def _uuid(seed: int) -> Column:
+    h = F.md5(F.concat_ws(":", F.lit(str(seed)), F.col("id").cast("string"), F.lit("transactionId")))
+    return F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4), F.substring(h, 17, 4), F.substring(h, 21, 12))
+
+
+def synthetic_transactions(
+    spark: SparkSession,
+    rows: int,
+    seed: int = 0,
+    start: datetime.datetime = datetime.datetime(2024, 1, 1),
+    partitions: int | None = None,
+) -> DataFrame:
+    """``rows`` transactions with ``seq`` and the twelve transaction columns."""
+    ids = spark.range(0, rows, numPartitions=partitions) if partitions else spark.range(0, rows)
+    price = ((F.lit(1000) + F.pmod(_draw(seed, "productPrice"), F.lit(99001))) / F.lit(100.0)).alias("product_price")
+    quantity = (F.lit(1) + F.pmod(_draw(seed, "productQuantity"), F.lit(10))).cast("int").alias("product_quantity")
+    start_ts = F.lit(start).cast("timestamp_ntz")
+    return ids.select(
+        F.col("id").alias("seq"),
+        _uuid(seed).alias("transaction_id"),
+        _choice(seed, "productId", PRODUCT_IDS).alias("product_id"),
+        _choice(seed, "productName", PRODUCT_NAMES).alias("product_name"),
+        _choice(seed, "productCategory", CATEGORIES).alias("product_category"),
+        price,
+        quantity,
+        _choice(seed, "productBrand", BRANDS).alias("product_brand"),
+        _choice(seed, "currency", CURRENCIES).alias("currency"),
+        F.concat(F.lit("user"), F.pmod(_draw(seed, "customerId"), F.lit(100000)).cast("string")).alias("customer_id"),
+        F.timestamp_add("SECOND", F.col("id") * SPACING_SECONDS, start_ts).alias("transaction_date"),
+        _choice(seed, "paymentMethod", PAYMENT_METHODS).alias("payment_method"),
+    ).select(
+        "seq", "transaction_id", "product_id", "product_name", "product_category", "product_price", "product_quantity",
+        "product_brand", (F.col("product_price") * F.col("product_quantity")).alias("total_amount"), "currency",
+        "customer_id", "transaction_date", "payment_method",
+    )
+
+
+def synthetic_messages(spark: SparkSession, rows: int, seed: int = 0, **kwargs) -> DataFrame:
+    """Generated transactions as keyed camelCase messages (seq, msg_key, value)."""
+    tx = synthetic_transactions(spark, rows, seed, **kwargs)
+    return tx.select("seq", F.col("transaction_id").alias("msg_key"), camel_message().alias("value"))
