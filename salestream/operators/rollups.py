@@ -23,20 +23,20 @@ from salestream.operators.versions import latest_versions
 def net_bucket_amounts(valid: DataFrame) -> DataFrame:
     """(transaction_date, category, amount) rows whose bucket sums are the net rollup.
 
-    ``amount`` is a decimal: the latest version's amount for one row per id,
-    and 0 for every version (which keeps emptied buckets).
+    ``amount`` is a decimal: each id's latest version contributes its amount,
+    and every (id, bucket) that any version reached contributes 0, which keeps
+    emptied buckets. Both come from one aggregation by (id, day, category),
+    combined map side, so the messages are read and decoded once and an id
+    with many versions shrinks to one row per bucket before its shuffle.
     """
-    latest = latest_versions(valid.select("seq", "transaction_id", "transaction_date", "product_category", "total_amount"))
-    current = latest.select(
+    per_bucket = valid.groupBy(
+        "transaction_id",
         calendar_date(F.col("transaction_date")).alias("transaction_date"),
         F.col("product_category").alias("category"),
-        F.col("total_amount").cast(MONEY).alias("amount"),
-    )
-    reached = valid.select(
-        calendar_date(F.col("transaction_date")).alias("transaction_date"),
-        F.col("product_category").alias("category"),
-        F.lit(0).cast(MONEY).alias("amount"),
-    )
+    ).agg(F.max("seq").alias("seq"), F.max_by(F.col("total_amount"), F.col("seq")).alias("total_amount"))
+    latest = latest_versions(per_bucket)
+    current = latest.select("transaction_date", "category", F.col("total_amount").cast(MONEY).alias("amount"))
+    reached = per_bucket.select("transaction_date", "category", F.lit(0).cast(MONEY).alias("amount"))
     return current.unionByName(reached)
 
 

@@ -27,3 +27,10 @@ def valid_with_ingest(spark: SparkSession, base_dir: str, dialect: str = "camel"
 
     decoded = decoded_log(spark, base_dir, dialect)
     return decoded.filter(F.col(REASON_COLUMN).isNull()).select("seq", *TRANSACTION_COLUMNS, "ingest_ts")
+
+
+def log_span_width(spark: SparkSession, base_dir: str, dialect: str = "camel") -> int:
+    """Seq-range width for per-id lookups, from the raw log's seq column alone (no decoding)."""
+    from salestream.operators.versions import seq_span_width
+
+    return seq_span_width(read_log(spark, base_dir, dialect).select("seq"))

@@ -11,7 +11,7 @@ from salestream.operators import rollups
 from salestream.operators.contributions import event_date_contributions as contributions_of
 from salestream.operators.upserts import upsert_replace as replace_rows
 from salestream.operators.versions import latest_versions, previous_versions
-from salestream.plans.common import valid_log, valid_with_ingest
+from salestream.plans.common import log_span_width, valid_log, valid_with_ingest
 from salestream.session import new_work_dir
 from salestream.sinks.tables import write_version
 from salestream.sources.tables import read_table
@@ -37,14 +37,14 @@ def event_date_contributions(spark: SparkSession, base_dir: str) -> DataFrame:
     return contributions_of(valid_log(spark, base_dir, "camel"))
 
 
-def log_previous_versions(valid: DataFrame) -> DataFrame:
+def log_previous_versions(valid: DataFrame, span_width: int | None = None) -> DataFrame:
     """Valid messages with the preceding valid version of the same id in the log."""
-    return previous_versions(valid.select("seq", "transaction_id", *PREVIOUS_PAYLOAD), PREVIOUS_PAYLOAD)
+    return previous_versions(valid.select("seq", "transaction_id", *PREVIOUS_PAYLOAD), PREVIOUS_PAYLOAD, span_width=span_width)
 
 
-def previous_version_of(valid: DataFrame, stored: DataFrame) -> DataFrame:
+def previous_version_of(valid: DataFrame, stored: DataFrame, span_width: int | None = None) -> DataFrame:
     """For each message, the version it replaces: an earlier log message, else the stored row."""
-    prev = log_previous_versions(valid)
+    prev = log_previous_versions(valid, span_width)
     from_log = prev.filter(F.col("prev_seq").isNotNull()).select(
         "seq",
         "transaction_id",
@@ -77,7 +77,7 @@ def previous_version_of(valid: DataFrame, stored: DataFrame) -> DataFrame:
 def previous_version(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stored or earlier version each valid camelCase message replaces."""
     stored = read_table(spark, base_dir, "ledger_snapshot")
-    return previous_version_of(valid_log(spark, base_dir, "camel"), stored)
+    return previous_version_of(valid_log(spark, base_dir, "camel"), stored, log_span_width(spark, base_dir))
 
 
 def deltas_from_previous(prev: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -104,16 +104,16 @@ def deltas_from_previous(prev: DataFrame, extra: list[str] | None = None) -> Dat
     return add.unionByName(retract)
 
 
-def log_deltas(valid: DataFrame, extra: list[str] | None = None) -> DataFrame:
+def log_deltas(valid: DataFrame, extra: list[str] | None = None, span_width: int | None = None) -> DataFrame:
     """Deltas of a log applied to an empty ledger (``extra`` columns are carried along)."""
     extra = extra or []
-    prev = previous_versions(valid.select("seq", "transaction_id", *PREVIOUS_PAYLOAD, *extra), PREVIOUS_PAYLOAD)
+    prev = previous_versions(valid.select("seq", "transaction_id", *PREVIOUS_PAYLOAD, *extra), PREVIOUS_PAYLOAD, span_width=span_width)
     return deltas_from_previous(prev, extra)
 
 
 def sales_deltas(spark: SparkSession, base_dir: str) -> DataFrame:
     """Retractions and additions of every valid camelCase message, from an empty ledger."""
-    return log_deltas(valid_log(spark, base_dir, "camel"))
+    return log_deltas(valid_log(spark, base_dir, "camel"), span_width=log_span_width(spark, base_dir))
 
 
 def net_sales_per_day_category(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -148,7 +148,7 @@ def upsert_replace(spark: SparkSession, base_dir: str, out_dir: str | None = Non
 
 def updated_category_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     stored = read_table(spark, base_dir, "category_day_totals")
-    deltas = log_deltas(valid_log(spark, base_dir, "camel"))
+    deltas = log_deltas(valid_log(spark, base_dir, "camel"), span_width=log_span_width(spark, base_dir))
     return rollups.apply_deltas(stored, deltas, ["transaction_date", "category"])
 
 

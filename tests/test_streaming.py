@@ -68,17 +68,17 @@ def test_ledger_stream_retried_batch_counts_once(spark, sf001, camel_files, tmp_
     folder, files = camel_files
     root, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
     _release(files, folder, 0, len(files))
-    original = ledger_stream.apply_changes
+    original = ledger_stream.apply_batch
     failed = []
 
-    def failing(changes, batch_id, root_dir, documents=None):
+    def failing(batch, batch_id, root_dir, documents=None, compact_every=ledger_stream.COMPACT_EVERY):
         if batch_id == 2 and not failed:
             failed.append(batch_id)
-            original(changes, batch_id, root_dir, documents)
+            original(batch, batch_id, root_dir, documents, compact_every)
             raise RuntimeError("simulated loss after the writes of batch 2")
-        original(changes, batch_id, root_dir, documents)
+        original(batch, batch_id, root_dir, documents, compact_every)
 
-    monkeypatch.setattr(ledger_stream, "apply_changes", failing)
+    monkeypatch.setattr(ledger_stream, "apply_batch", failing)
     log = read_log_files(spark, folder, max_files_per_trigger=1)
     query = ledger_stream.start_ledger_stream(log, root, checkpoint)
     with pytest.raises(Exception):
@@ -87,6 +87,19 @@ def test_ledger_stream_retried_batch_counts_once(spark, sf001, camel_files, tmp_
     ledger_stream.start_ledger_stream(log, root, checkpoint).awaitTermination()
     assert failed == [2]
     assert _rows(ledger_stream.current_rollup(spark, root, "day_category")) == _rows(ledger.net_sales_per_day_category(spark, sf001))
+    expected_quarantine = decoding.quarantine(spark, sf001).filter(F.col("source") == "camel")
+    assert _rows(ledger_stream.current_quarantine(spark, root)) == _rows(expected_quarantine)
+
+
+def test_ledger_stream_with_compaction_and_reversed_batches(spark, sf001, camel_files, tmp_path):
+    folder, files = camel_files
+    root = str(tmp_path / "out")
+    _release(list(reversed(files)), folder, 0, len(files))
+    log = read_log_files(spark, folder, max_files_per_trigger=1)
+    ledger_stream.start_ledger_stream(log, root, str(tmp_path / "checkpoint"), compact_every=2).awaitTermination()
+    assert committed_versions(spark, root, "ledger_base") == [2, 4]
+    assert _rows(ledger_stream.current_rollup(spark, root, "day_category")) == _rows(ledger.net_sales_per_day_category(spark, sf001))
+    assert _rows(ledger_stream.current_ledger(spark, root)) == _rows(ledger.latest_transactions(spark, sf001))
 
 
 def test_quarantine_stream_equals_batch_quarantine(spark, sf001, camel_files, tmp_path):
