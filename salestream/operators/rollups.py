@@ -12,32 +12,44 @@ amount. Both inputs are combined map side before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salestream.functions.dates import calendar_date, month_of, year_of
 from salestream.functions.money import MONEY, exact_sum
-from salestream.operators.versions import latest_versions
 
 
-def net_bucket_amounts(valid: DataFrame) -> DataFrame:
-    """(transaction_date, category, amount) rows whose bucket sums are the net rollup.
+def bucket_versions(valid: DataFrame) -> DataFrame:
+    """One row per (id, day, category) reached by a valid version, with ``is_current``.
 
-    ``amount`` is a decimal: each id's latest version contributes its amount,
-    and every (id, bucket) that any version reached contributes 0, which keeps
-    emptied buckets. Both come from one aggregation by (id, day, category),
-    combined map side, so the messages are read and decoded once and an id
-    with many versions shrinks to one row per bucket before its shuffle.
+    ``seq`` and ``total_amount`` are those of the newest version in the bucket,
+    ``versions`` counts the id's versions there, and ``is_current`` marks the
+    bucket holding the id's newest version overall. The aggregation combines
+    map side, so an id with many versions shrinks to one row per bucket before
+    the window over the id sees it.
     """
     per_bucket = valid.groupBy(
         "transaction_id",
         calendar_date(F.col("transaction_date")).alias("transaction_date"),
         F.col("product_category").alias("category"),
-    ).agg(F.max("seq").alias("seq"), F.max_by(F.col("total_amount"), F.col("seq")).alias("total_amount"))
-    latest = latest_versions(per_bucket)
-    current = latest.select("transaction_date", "category", F.col("total_amount").cast(MONEY).alias("amount"))
-    reached = per_bucket.select("transaction_date", "category", F.lit(0).cast(MONEY).alias("amount"))
-    return current.unionByName(reached)
+    ).agg(
+        F.max("seq").alias("seq"),
+        F.max_by(F.col("total_amount"), F.col("seq")).alias("total_amount"),
+        F.count(F.lit(1)).alias("versions"),
+    )
+    newest = F.max("seq").over(Window.partitionBy("transaction_id"))
+    return per_bucket.withColumn("is_current", F.col("seq") == newest)
+
+
+def net_bucket_amounts(valid: DataFrame) -> DataFrame:
+    """(transaction_date, category, amount) rows whose bucket sums are the net rollup.
+
+    ``amount`` is a decimal: the current version's amount in its bucket, and 0
+    in every other bucket any version reached, which keeps emptied buckets.
+    One pass over the messages.
+    """
+    amount = F.when(F.col("is_current"), F.col("total_amount").cast(MONEY)).otherwise(F.lit(0).cast(MONEY))
+    return bucket_versions(valid).select("transaction_date", "category", amount.alias("amount"))
 
 
 def _sum_amounts(buckets: DataFrame, keys: list) -> DataFrame:

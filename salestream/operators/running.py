@@ -29,7 +29,8 @@ def running_totals(
     with_span = rows.withColumn("_span", F.floor(F.col(order) / F.lit(width))).withColumn("_amt", F.col(amount).cast(MONEY))
     in_span = Window.partitionBy(key, "_span").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     local = with_span.withColumn("_local", F.sum("_amt").over(in_span))
-    span_totals = with_span.groupBy(key, "_span").agg(F.sum("_amt").alias("_span_total"))
+    # Span totals come from the windowed rows, which are already partitioned by (key, span).
+    span_totals = local.groupBy(key, "_span").agg(F.sum("_amt").alias("_span_total"))
     before = Window.partitionBy(key).orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
     offsets = span_totals.select(key, "_span", F.coalesce(F.sum("_span_total").over(before), F.lit(0).cast(MONEY)).alias("_offset"))
     joined = local.join(offsets, [key, "_span"], "left")

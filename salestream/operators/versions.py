@@ -74,9 +74,8 @@ def previous_versions(
     prev_in_span = F.lag(F.struct(*[F.col(c) for c in packed_cols])).over(within)
     local = with_span.withColumn("_prev", prev_in_span)
 
-    tails = with_span.groupBy(key, "_span").agg(
-        F.max_by(F.struct(*[F.col(c) for c in packed_cols]), F.col(order)).alias("_tail")
-    )
+    # Tails come from the windowed rows, which are already partitioned by (key, span).
+    tails = local.groupBy(key, "_span").agg(F.max_by(F.struct(*[F.col(c) for c in packed_cols]), F.col(order)).alias("_tail"))
     earlier = Window.partitionBy(key).orderBy("_span")
     carried = tails.select(key, "_span", F.lag("_tail").over(earlier).alias("_carry"))
 
