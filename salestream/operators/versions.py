@@ -62,26 +62,31 @@ def previous_versions(
     Adds ``prev_<order>`` and ``prev_<c>`` for every payload column; all are
     null for the first row of a key. Exact for any data: rows are grouped by
     (key, seq span), so a key with many rows is split into up to ``spans``
-    pieces, and a span's first row takes the last row of the nearest earlier
-    span of its key.
+    pieces. A span's first row takes the last row of the nearest earlier span
+    of its key, found by a second window that sees only the first and last
+    rows of each span (at most two per span, whatever the key's size).
     """
     width = span_width if span_width is not None else seq_span_width(rows, spans, order)
     packed_cols = [order, *payload]
-    span = F.floor(F.col(order) / F.lit(width)).alias("_span")
-    with_span = rows.withColumn("_span", span)
+    # The packed version is one column that both windows read, so every branch
+    # below needs the same input columns and Spark computes the input once.
+    with_span = rows.withColumn("_span", F.floor(F.col(order) / F.lit(width))).withColumn(
+        "_self", F.struct(*[F.col(c) for c in packed_cols])
+    )
 
     within = Window.partitionBy(key, "_span").orderBy(order)
-    prev_in_span = F.lag(F.struct(*[F.col(c) for c in packed_cols])).over(within)
-    local = with_span.withColumn("_prev", prev_in_span)
-
-    # Tails come from the windowed rows, which are already partitioned by (key, span).
-    tails = local.groupBy(key, "_span").agg(F.max_by(F.struct(*[F.col(c) for c in packed_cols]), F.col(order)).alias("_tail"))
-    earlier = Window.partitionBy(key).orderBy("_span")
-    carried = tails.select(key, "_span", F.lag("_tail").over(earlier).alias("_carry"))
-
-    joined = local.join(carried, [key, "_span"], "left")
-    prev = F.coalesce(F.col("_prev"), F.col("_carry"))
-    return joined.select(
-        *[F.col(c) for c in rows.columns],
-        *[prev.getField(c).alias(f"prev_{c}") for c in packed_cols],
+    local = with_span.withColumn("_prev", F.lag("_self").over(within)).withColumn("_next", F.lead(F.col(order)).over(within))
+
+    # Rows with a predecessor in their span are done.
+    inner = local.filter(F.col("_prev").isNotNull()).select(*rows.columns, F.col("_prev").alias("_found"))
+    # A span's first row follows the last row of the nearest earlier span of its key:
+    # among the first and last rows of every span, that is simply the preceding row.
+    edges = local.filter(F.col("_prev").isNull() | F.col("_next").isNull())
+    across = Window.partitionBy(key).orderBy(order)
+    firsts = (
+        edges.withColumn("_carry", F.lag("_self").over(across))
+        .filter(F.col("_prev").isNull())
+        .select(*rows.columns, F.col("_carry").alias("_found"))
     )
+    found = inner.unionByName(firsts)
+    return found.select(*[F.col(c) for c in rows.columns], *[F.col("_found").getField(c).alias(f"prev_{c}") for c in packed_cols])

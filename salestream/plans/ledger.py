@@ -43,35 +43,32 @@ def log_previous_versions(valid: DataFrame, span_width: int | None = None) -> Da
 
 
 def previous_version_of(valid: DataFrame, stored: DataFrame, span_width: int | None = None) -> DataFrame:
-    """For each message, the version it replaces: an earlier log message, else the stored row."""
+    """For each message, the version it replaces: an earlier log message, else the stored row.
+
+    One pipeline: every message carries its log predecessor and is joined to
+    the stored ledger by id; the log predecessor, when there is one, wins. The
+    join side's size is measured at run time (a small ledger is broadcast), and
+    a hot id on the message side is split by adaptive skew handling.
+    """
     prev = log_previous_versions(valid, span_width)
-    from_log = prev.filter(F.col("prev_seq").isNotNull()).select(
-        "seq",
-        "transaction_id",
-        F.lit("log").alias("prev_source"),
-        "prev_seq",
-        calendar_date(F.col("prev_transaction_date")).alias("prev_date"),
-        F.col("prev_product_category").alias("prev_category"),
-        F.col("prev_total_amount").alias("prev_amount"),
-    )
-    # Only an id's first log message can replace a stored row, so this join sees each id once.
-    firsts = prev.filter(F.col("prev_seq").isNull()).select("seq", "transaction_id")
     stored_cols = stored.select(
         "transaction_id",
+        F.lit(True).alias("_stored"),
         calendar_date(F.col("transaction_date")).alias("_sdate"),
         F.col("product_category").alias("_scat"),
         F.col("total_amount").alias("_samt"),
     )
-    from_store = firsts.join(stored_cols, "transaction_id", "left").select(
+    joined = prev.join(stored_cols, "transaction_id", "left")
+    from_log = F.col("prev_seq").isNotNull()
+    return joined.select(
         "seq",
         "transaction_id",
-        F.when(F.col("_scat").isNotNull() | F.col("_sdate").isNotNull() | F.col("_samt").isNotNull(), F.lit("stored")).alias("prev_source"),
-        F.lit(None).cast("bigint").alias("prev_seq"),
-        F.col("_sdate").alias("prev_date"),
-        F.col("_scat").alias("prev_category"),
-        F.col("_samt").alias("prev_amount"),
+        F.when(from_log, F.lit("log")).when(F.col("_stored"), F.lit("stored")).alias("prev_source"),
+        F.col("prev_seq"),
+        F.when(from_log, calendar_date(F.col("prev_transaction_date"))).otherwise(F.col("_sdate")).alias("prev_date"),
+        F.when(from_log, F.col("prev_product_category")).otherwise(F.col("_scat")).alias("prev_category"),
+        F.when(from_log, F.col("prev_total_amount")).otherwise(F.col("_samt")).alias("prev_amount"),
     )
-    return from_log.unionByName(from_store)
 
 
 def previous_version(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -81,27 +78,38 @@ def previous_version(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def deltas_from_previous(prev: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """Signed rollup changes: +amount at a message's own bucket, -amount at the replaced version's."""
+    """Signed rollup changes: +amount at a message's own bucket, -amount at the replaced version's.
+
+    One pass: each message yields an array of its addition and, when it
+    replaces a version, the retraction, which is then exploded.
+    """
     extra = extra or []
-    add = prev.select(
-        "seq",
+    addition = F.struct(
         F.lit("add").alias("kind"),
-        "transaction_id",
         calendar_date(F.col("transaction_date")).alias("transaction_date"),
         F.col("product_category").alias("category"),
         F.col("total_amount").alias("amount"),
-        *extra,
     )
-    retract = prev.filter(F.col("prev_seq").isNotNull()).select(
+    retraction = F.when(
+        F.col("prev_seq").isNotNull(),
+        F.struct(
+            F.lit("retract").alias("kind"),
+            calendar_date(F.col("prev_transaction_date")).alias("transaction_date"),
+            F.col("prev_product_category").alias("category"),
+            (-F.col("prev_total_amount")).alias("amount"),
+        ),
+    )
+    changes = F.filter(F.array(addition, retraction), lambda change: change.isNotNull())
+    exploded = prev.select("seq", "transaction_id", *extra, F.explode(changes).alias("_change"))
+    return exploded.select(
         "seq",
-        F.lit("retract").alias("kind"),
+        F.col("_change.kind").alias("kind"),
         "transaction_id",
-        calendar_date(F.col("prev_transaction_date")).alias("transaction_date"),
-        F.col("prev_product_category").alias("category"),
-        (-F.col("prev_total_amount")).alias("amount"),
+        F.col("_change.transaction_date").alias("transaction_date"),
+        F.col("_change.category").alias("category"),
+        F.col("_change.amount").alias("amount"),
         *extra,
     )
-    return add.unionByName(retract)
 
 
 def log_deltas(valid: DataFrame, extra: list[str] | None = None, span_width: int | None = None) -> DataFrame:
