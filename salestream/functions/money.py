@@ -19,12 +19,3 @@ def money(amount: Column) -> Column:
 def exact_sum(amount: Column) -> Column:
     """Sum of the amounts as exact decimals, returned as double."""
     return F.sum(money(amount)).cast("double")
-
-
-def decimal_sum(amount: Column) -> Column:
-    """Sum kept as a decimal, for totals that are combined further."""
-    return F.sum(money(amount))
-
-
-def to_double(total: Column) -> Column:
-    return total.cast("double")

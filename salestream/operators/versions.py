@@ -32,12 +32,6 @@ def latest_versions(rows: DataFrame, key: str = KEY, order: str = ORDER) -> Data
     return rows.groupBy(key).agg(best).select(*[F.col(key) if c == key else F.col(f"_best.{c}").alias(c) for c in rows.columns])
 
 
-def latest_flags(rows: DataFrame, key: str = KEY, order: str = ORDER) -> DataFrame:
-    """All rows with ``is_latest``, true for the row with the largest order of its key."""
-    last = rows.groupBy(key).agg(F.max(order).alias("_last"))
-    return rows.join(last, key, "left").withColumn("is_latest", F.col(order) == F.col("_last")).drop("_last")
-
-
 def seq_span_width(rows: DataFrame, spans: int = DEFAULT_SPANS, order: str = ORDER) -> int:
     """Width of the seq ranges used by :func:`previous_versions`.
 
