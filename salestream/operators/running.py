@@ -2,7 +2,7 @@
 
 A running total over a window partitioned by category would push every
 message of a category through one task. Instead the seq range is cut into
-spans: each (category, span) is summed on its own, the spans' totals are
+spans of equal row counts: each (category, span) is summed on its own, the spans' totals are
 accumulated in a small table of categories times spans, and each row adds its
 span's offset to its running sum within the span.
 """
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salestream.functions.money import MONEY
-from salestream.operators.versions import DEFAULT_SPANS, seq_span_width
+from salestream.operators.versions import DEFAULT_SPANS, seq_span_bounds, span_of
 
 
 def running_totals(
@@ -22,11 +22,11 @@ def running_totals(
     amount: str,
     order: str = "seq",
     spans: int = DEFAULT_SPANS,
-    span_width: int | None = None,
+    span_bounds: list[float] | None = None,
 ) -> DataFrame:
     """Each row with ``running_total``: the decimal sum of ``amount`` over rows of its key up to it."""
-    width = span_width if span_width is not None else seq_span_width(rows, spans, order)
-    with_span = rows.withColumn("_span", F.floor(F.col(order) / F.lit(width))).withColumn("_amt", F.col(amount).cast(MONEY))
+    bounds = span_bounds if span_bounds is not None else seq_span_bounds(rows, spans, order)
+    with_span = rows.withColumn("_span", span_of(F.col(order), bounds)).withColumn("_amt", F.col(amount).cast(MONEY))
     in_span = Window.partitionBy(key, "_span").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     local = with_span.withColumn("_local", F.sum("_amt").over(in_span))
     # Span totals come from the windowed rows, which are already partitioned by (key, span).

@@ -29,8 +29,8 @@ def valid_with_ingest(spark: SparkSession, base_dir: str, dialect: str = "camel"
     return decoded.filter(F.col(REASON_COLUMN).isNull()).select("seq", *TRANSACTION_COLUMNS, "ingest_ts")
 
 
-def log_span_width(spark: SparkSession, base_dir: str, dialect: str = "camel") -> int:
-    """Seq-range width for per-id lookups, from the raw log's seq column alone (no decoding)."""
-    from salestream.operators.versions import seq_span_width
+def log_span_bounds(spark: SparkSession, base_dir: str, dialect: str = "camel") -> list[float]:
+    """Seq ranges of equal row counts for per-id lookups, from the raw log's seq column (no decoding)."""
+    from salestream.operators.versions import seq_span_bounds
 
-    return seq_span_width(read_log(spark, base_dir, dialect).select("seq"))
+    return seq_span_bounds(read_log(spark, base_dir, dialect).select("seq"))

@@ -11,7 +11,7 @@ from salestream.operators import rollups
 from salestream.operators.contributions import event_date_contributions as contributions_of
 from salestream.operators.upserts import upsert_replace as replace_rows
 from salestream.operators.versions import latest_versions, previous_versions
-from salestream.plans.common import log_span_width, valid_log, valid_with_ingest
+from salestream.plans.common import log_span_bounds, valid_log, valid_with_ingest
 from salestream.session import new_work_dir
 from salestream.sinks.tables import write_version
 from salestream.sources.tables import read_table
@@ -37,12 +37,12 @@ def event_date_contributions(spark: SparkSession, base_dir: str) -> DataFrame:
     return contributions_of(valid_log(spark, base_dir, "camel"))
 
 
-def log_previous_versions(valid: DataFrame, span_width: int | None = None) -> DataFrame:
+def log_previous_versions(valid: DataFrame, span_bounds: list[float] | None = None) -> DataFrame:
     """Valid messages with the preceding valid version of the same id in the log."""
-    return previous_versions(valid.select("seq", "transaction_id", *PREVIOUS_PAYLOAD), PREVIOUS_PAYLOAD, span_width=span_width)
+    return previous_versions(valid.select("seq", "transaction_id", *PREVIOUS_PAYLOAD), PREVIOUS_PAYLOAD, span_bounds=span_bounds)
 
 
-def previous_version_of(valid: DataFrame, stored: DataFrame, span_width: int | None = None) -> DataFrame:
+def previous_version_of(valid: DataFrame, stored: DataFrame, span_bounds: list[float] | None = None) -> DataFrame:
     """For each message, the version it replaces: an earlier log message, else the stored row.
 
     One pipeline: every message carries its log predecessor and is joined to
@@ -50,7 +50,7 @@ def previous_version_of(valid: DataFrame, stored: DataFrame, span_width: int | N
     join side's size is measured at run time (a small ledger is broadcast), and
     a hot id on the message side is split by adaptive skew handling.
     """
-    prev = log_previous_versions(valid, span_width)
+    prev = log_previous_versions(valid, span_bounds)
     stored_cols = stored.select(
         "transaction_id",
         F.lit(True).alias("_stored"),
@@ -74,7 +74,7 @@ def previous_version_of(valid: DataFrame, stored: DataFrame, span_width: int | N
 def previous_version(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stored or earlier version each valid camelCase message replaces."""
     stored = read_table(spark, base_dir, "ledger_snapshot")
-    return previous_version_of(valid_log(spark, base_dir, "camel"), stored, log_span_width(spark, base_dir))
+    return previous_version_of(valid_log(spark, base_dir, "camel"), stored, log_span_bounds(spark, base_dir))
 
 
 def deltas_from_previous(prev: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -112,16 +112,16 @@ def deltas_from_previous(prev: DataFrame, extra: list[str] | None = None) -> Dat
     )
 
 
-def log_deltas(valid: DataFrame, extra: list[str] | None = None, span_width: int | None = None) -> DataFrame:
+def log_deltas(valid: DataFrame, extra: list[str] | None = None, span_bounds: list[float] | None = None) -> DataFrame:
     """Deltas of a log applied to an empty ledger (``extra`` columns are carried along)."""
     extra = extra or []
-    prev = previous_versions(valid.select("seq", "transaction_id", *PREVIOUS_PAYLOAD, *extra), PREVIOUS_PAYLOAD, span_width=span_width)
+    prev = previous_versions(valid.select("seq", "transaction_id", *PREVIOUS_PAYLOAD, *extra), PREVIOUS_PAYLOAD, span_bounds=span_bounds)
     return deltas_from_previous(prev, extra)
 
 
 def sales_deltas(spark: SparkSession, base_dir: str) -> DataFrame:
     """Retractions and additions of every valid camelCase message, from an empty ledger."""
-    return log_deltas(valid_log(spark, base_dir, "camel"), span_width=log_span_width(spark, base_dir))
+    return log_deltas(valid_log(spark, base_dir, "camel"), span_bounds=log_span_bounds(spark, base_dir))
 
 
 def net_sales_per_day_category(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -156,7 +156,7 @@ def upsert_replace(spark: SparkSession, base_dir: str, out_dir: str | None = Non
 
 def updated_category_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     stored = read_table(spark, base_dir, "category_day_totals")
-    deltas = log_deltas(valid_log(spark, base_dir, "camel"), span_width=log_span_width(spark, base_dir))
+    deltas = log_deltas(valid_log(spark, base_dir, "camel"), span_bounds=log_span_bounds(spark, base_dir))
     return rollups.apply_deltas(stored, deltas, ["transaction_date", "category"])
 
 
