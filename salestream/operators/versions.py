@@ -7,22 +7,23 @@ or buffers a whole id in one task:
 
 * the latest version is a ``max_by`` aggregation, which Spark combines map
   side before the shuffle, so a hot id costs one row per input partition;
-* the previous version of each message is found within seq ranges ("spans")
-  of equal row counts, and the first message of a span looks back over the
-  first and last rows of the id's earlier spans only.
+* the previous version of each message is found within seq ranges ("spans"),
+  and the first message of a span looks back over the first and last rows of
+  the id's earlier spans only.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 KEY = "transaction_id"
 ORDER = "seq"
 
-# Number of seq ranges the log is cut into for the previous-version lookup.
-# A hot id is processed as at most this many independent pieces.
-DEFAULT_SPANS = 256
+# Number of equal seq ranges the log is cut into for per-id lookups. A hot id
+# is processed as this many independent pieces, and the window that links the
+# pieces sees at most two rows per piece.
+DEFAULT_SPANS = 4096
 
 
 def latest_versions(rows: DataFrame, key: str = KEY, order: str = ORDER) -> DataFrame:
@@ -32,28 +33,15 @@ def latest_versions(rows: DataFrame, key: str = KEY, order: str = ORDER) -> Data
     return rows.groupBy(key).agg(best).select(*[F.col(key) if c == key else F.col(f"_best.{c}").alias(c) for c in rows.columns])
 
 
-def seq_span_bounds(rows: DataFrame, spans: int = DEFAULT_SPANS, order: str = ORDER, error: float = 0.0005) -> list[float]:
-    """Boundaries that cut ``order`` into about ``spans`` ranges of equal row counts.
+def seq_span_width(rows: DataFrame, spans: int = DEFAULT_SPANS, order: str = ORDER) -> int:
+    """Width of the seq ranges used by :func:`previous_versions` and running totals.
 
-    Approximate quantiles of one column: at most ``spans - 1`` numbers reach
-    the driver. Because each range holds about 1/``spans`` of all rows, no
-    (key, range) group can exceed that share, however bursty a hot key is.
+    Reads only the minimum and maximum of ``order``: two numbers.
     """
-    probabilities = [i / spans for i in range(1, spans)]
-    bounds = rows.approxQuantile(order, probabilities, error) if spans > 1 else []
-    return sorted({float(b) for b in bounds if b is not None})
-
-
-def span_of(value: Column, bounds: list[float]) -> Column:
-    """Index of the range of ``value`` among sorted ``bounds``: a balanced tree of comparisons."""
-
-    def node(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(value < F.lit(bounds[mid - 1]), node(lo, mid - 1)).otherwise(node(mid, hi))
-
-    return node(0, len(bounds)).cast("int")
+    bounds = rows.agg(F.min(order).alias("lo"), F.max(order).alias("hi")).first()
+    if bounds is None or bounds.lo is None:
+        return 1
+    return max(1, -(-(int(bounds.hi) - int(bounds.lo) + 1) // spans))
 
 
 def previous_versions(
@@ -62,7 +50,7 @@ def previous_versions(
     key: str = KEY,
     order: str = ORDER,
     spans: int = DEFAULT_SPANS,
-    span_bounds: list[float] | None = None,
+    span_width: int | None = None,
 ) -> DataFrame:
     """Each row with the payload of the row of the same key that precedes it.
 
@@ -73,11 +61,11 @@ def previous_versions(
     of its key, found by a second window that sees only the first and last
     rows of each span (at most two per span, whatever the key's size).
     """
-    bounds = span_bounds if span_bounds is not None else seq_span_bounds(rows, spans, order)
+    width = span_width if span_width is not None else seq_span_width(rows, spans, order)
     packed_cols = [order, *payload]
     # The packed version is one column that both windows read, so every branch
     # below needs the same input columns and Spark computes the input once.
-    with_span = rows.withColumn("_span", span_of(F.col(order), bounds)).withColumn(
+    with_span = rows.withColumn("_span", F.floor(F.col(order) / F.lit(width))).withColumn(
         "_self", F.struct(*[F.col(c) for c in packed_cols])
     )
 

@@ -1,10 +1,13 @@
-"""Shared inputs of the query plans: decoded logs and valid transactions."""
+"""Shared inputs of the query plans: decoded logs, valid transactions and seq spans."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from salestream.functions.decode import decode_messages, valid_transactions
+from salestream.functions.decode import REASON_COLUMN, decode_messages, valid_transactions
+from salestream.operators.versions import seq_span_width
+from salestream.schema import TRANSACTION_COLUMNS
 from salestream.sources.tables import read_log
 
 
@@ -20,17 +23,10 @@ def valid_log(spark: SparkSession, base_dir: str, dialect: str = "camel") -> Dat
 
 def valid_with_ingest(spark: SparkSession, base_dir: str, dialect: str = "camel") -> DataFrame:
     """Valid messages with their broker timestamp ``ingest_ts``."""
-    from pyspark.sql import functions as F
-
-    from salestream.functions.decode import REASON_COLUMN
-    from salestream.schema import TRANSACTION_COLUMNS
-
     decoded = decoded_log(spark, base_dir, dialect)
     return decoded.filter(F.col(REASON_COLUMN).isNull()).select("seq", *TRANSACTION_COLUMNS, "ingest_ts")
 
 
-def log_span_bounds(spark: SparkSession, base_dir: str, dialect: str = "camel") -> list[float]:
-    """Seq ranges of equal row counts for per-id lookups, from the raw log's seq column (no decoding)."""
-    from salestream.operators.versions import seq_span_bounds
-
-    return seq_span_bounds(read_log(spark, base_dir, dialect).select("seq"))
+def log_span_width(spark: SparkSession, base_dir: str, dialect: str = "camel") -> int:
+    """Seq-range width for per-id lookups, from the raw log's seq column alone (no decoding)."""
+    return seq_span_width(read_log(spark, base_dir, dialect).select("seq"))

@@ -14,6 +14,7 @@ Only statements travel through the Spark driver, never rows.
 from __future__ import annotations
 
 import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
@@ -123,16 +124,25 @@ def upsert_jdbc(
 ) -> None:
     """Upsert ``df`` into ``table`` by ``keys`` through a staging table."""
     props = dict(properties or {})
-    staging = staging_table or f"{table}_staging"
+    staging = staging_table or f"{table}_staging_{uuid.uuid4().hex[:12]}"
     staged, slots = assign_batches(df, keys, batch_rows)
     (
-        staged.write.mode("overwrite")
+        staged.write.mode("errorifexists")
         .option("batchsize", str(batch_rows))
         .option("isolationLevel", "READ_COMMITTED")
         .jdbc(url, staging, properties=props)
     )
     statement = merge_statement(table, staging, keys, df.columns)
-    apply_batches(lambda: JdbcConnection(df.sparkSession, url, props), statement, range(slots), retries)
+    def connect():
+        return JdbcConnection(df.sparkSession, url, props)
+
+    apply_batches(connect, statement, range(slots), retries)
+    conn = connect()
+    try:
+        conn.execute(f"DROP TABLE {staging}")
+        conn.commit()
+    finally:
+        conn.close()
 
 
 def create_table_statement(table: str, schema, keys: list[str]) -> str:

@@ -13,6 +13,8 @@ from salestream.schema import TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
 
 
 def test_versioned_tables_commit_and_keep_existing(spark, tmp_path):
+    import os
+
     root = str(tmp_path)
     ensure_tables(spark, root, {"t": TRANSACTION_SCHEMA})
     assert committed_versions(spark, root, "t") == [0]
@@ -21,8 +23,13 @@ def test_versioned_tables_commit_and_keep_existing(spark, tmp_path):
     ensure_tables(spark, root, {"t": TRANSACTION_SCHEMA})
     assert committed_versions(spark, root, "t") == [0, 1]
     assert [r.transaction_id for r in read_current(spark, root, "t").collect()] == ["a"]
-    write_version(rows.union(rows), root, "t", 1)
-    assert read_current(spark, root, "t").count() == 2
+    # Writing a version again adds an attempt beside the first; nothing is deleted.
+    write_version(rows, root, "t", 1)
+    assert len(os.listdir(os.path.join(root, "t", "v=0000000001"))) == 2
+    assert read_current(spark, root, "t").count() == 1
+    # An attempt without Spark's success marker is not committed.
+    os.makedirs(os.path.join(root, "t", "v=0000000002", "a=unfinished"))
+    assert committed_versions(spark, root, "t") == [0, 1]
 
 
 def test_encode_then_decode_is_identity(spark, sf001):
