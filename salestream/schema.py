@@ -80,9 +80,3 @@ LOG_SCHEMA = T.StructType(
         T.StructField("ingest_ts", T.TimestampType()),
     ]
 )
-
-QUARANTINE_COLUMNS = ["source", "seq", "msg_key", "value", "ingest_ts", "reason"]
-
-DAY_CATEGORY_COLUMNS = ["transaction_date", "category", "total_sales"]
-DAY_COLUMNS = ["transaction_date", "total_sales"]
-MONTH_COLUMNS = ["year", "month", "total_sales"]

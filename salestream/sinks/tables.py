@@ -17,7 +17,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from salestream.schema import DECODED_SCHEMA, TRANSACTION_SCHEMA
+from salestream.schema import TRANSACTION_SCHEMA
 
 
 def _fs(spark: SparkSession, path: str):
@@ -132,8 +132,6 @@ QUARANTINE_SCHEMA = T.StructType(
     ]
 )
 
-LEDGER_WITH_SEQ_SCHEMA = DECODED_SCHEMA
-
 
 def ensure_tables(spark: SparkSession, root: str, tables: dict[str, T.StructType]) -> None:
     """Create each table as an empty first version if it has none; keep existing data."""

@@ -123,3 +123,13 @@ def test_merge_statement_updates_every_non_key_column():
     assert "ON (t.transaction_date = s.transaction_date AND t.category = s.category)" in sql
     assert "UPDATE SET total_sales = s.total_sales" in sql
     assert "WHERE _batch = ?" in sql
+
+
+def test_keyed_table_statement_for_jdbc_targets():
+    from salestream.sinks.tables import LEDGER_TABLES
+
+    sql = jdbc.create_table_statement("sales_per_category", LEDGER_TABLES["sales_per_category"], ["transaction_date", "category"])
+    assert sql == (
+        "CREATE TABLE sales_per_category (transaction_date DATE, category VARCHAR(255), "
+        "total_sales DOUBLE PRECISION, PRIMARY KEY (transaction_date, category))"
+    )
