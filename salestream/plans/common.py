@@ -17,13 +17,23 @@ def decoded_log(spark: SparkSession, base_dir: str, dialect: str = "camel") -> D
 
 
 def valid_log(spark: SparkSession, base_dir: str, dialect: str = "camel") -> DataFrame:
-    """Valid messages of a log as typed transaction rows with ``seq``."""
-    return valid_transactions(decoded_log(spark, base_dir, dialect))
+    """Valid messages of a log as typed transaction rows with ``seq``.
 
+    Only ``seq`` and ``value`` are read from the log.
+    """
+    return valid_transactions(decode_messages(read_log(spark, base_dir, dialect).select("seq", "value"), dialect))
 
-def valid_with_ingest(spark: SparkSession, base_dir: str, dialect: str = "camel") -> DataFrame:
-    """Valid messages with their broker timestamp ``ingest_ts``."""
-    decoded = decoded_log(spark, base_dir, dialect)
+
+def valid_with_ingest(spark: SparkSession, base_dir: str, dialect: str = "camel", received_by: str | None = None) -> DataFrame:
+    """Valid messages with their broker timestamp ``ingest_ts``.
+
+    With ``received_by`` (a UTC time), only messages the broker appended up to
+    then are read; the condition reaches the Parquet scan before any decoding.
+    """
+    log = read_log(spark, base_dir, dialect).select("seq", "value", "ingest_ts")
+    if received_by is not None:
+        log = log.filter(F.col("ingest_ts") <= F.lit(f"{received_by}Z").cast("timestamp"))
+    decoded = decode_messages(log, dialect)
     return decoded.filter(F.col(REASON_COLUMN).isNull()).select("seq", *TRANSACTION_COLUMNS, "ingest_ts")
 
 

@@ -26,9 +26,7 @@ def latest_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ledger_as_of(spark: SparkSession, base_dir: str, cutoff: str = "2025-07-01 00:00:00") -> DataFrame:
     """The ledger as it stood at a broker time: latest valid version among messages up to ``cutoff`` (UTC)."""
-    valid = valid_with_ingest(spark, base_dir, "camel")
-    limit = F.lit(f"{cutoff}Z").cast("timestamp")
-    upto = valid.filter(F.col("ingest_ts") <= limit).drop("ingest_ts")
+    upto = valid_with_ingest(spark, base_dir, "camel", received_by=cutoff).drop("ingest_ts")
     return latest_versions(upto)
 
 

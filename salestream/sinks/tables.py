@@ -90,7 +90,8 @@ def read_current(spark: SparkSession, root: str, name: str, schema: T.StructType
     """The highest committed version of a table, or an empty table of ``schema``."""
     versions = committed_versions(spark, root, name)
     if versions:
-        return spark.read.parquet(committed_path(spark, root, name, versions[-1]))
+        reader = spark.read.schema(schema) if schema is not None else spark.read
+        return reader.parquet(committed_path(spark, root, name, versions[-1]))
     if schema is None:
         raise FileNotFoundError(f"no committed version of {name} under {root}")
     return spark.createDataFrame([], schema)
@@ -101,7 +102,7 @@ def read_upto(spark: SparkSession, root: str, name: str, version: int, schema: T
     usable = [v for v in committed_versions(spark, root, name) if v <= version]
     if not usable:
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(committed_path(spark, root, name, usable[-1]))
+    return spark.read.schema(schema).parquet(committed_path(spark, root, name, usable[-1]))
 
 
 def committed_paths(spark: SparkSession, root: str, name: str, low: int, high: int) -> list[tuple[int, str]]:
