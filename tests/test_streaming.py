@@ -96,8 +96,9 @@ def test_ledger_stream_with_compaction_and_reversed_batches(spark, sf001, camel_
     root = str(tmp_path / "out")
     _release(list(reversed(files)), folder, 0, len(files))
     log = read_log_files(spark, folder, max_files_per_trigger=1)
-    ledger_stream.start_ledger_stream(log, root, str(tmp_path / "checkpoint"), compact_every=2).awaitTermination()
+    ledger_stream.start_ledger_stream(log, root, str(tmp_path / "checkpoint"), compact_every=2, buckets=7).awaitTermination()
     assert committed_versions(spark, root, "ledger_base") == [2, 4]
+    assert ledger_stream.ledger_buckets(spark, root, 99) == 7
     assert _rows(ledger_stream.current_rollup(spark, root, "day_category")) == _rows(ledger.net_sales_per_day_category(spark, sf001))
     assert _rows(ledger_stream.current_ledger(spark, root)) == _rows(ledger.latest_transactions(spark, sf001))
 
