@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salestream.functions.dates import calendar_date
+from salestream.functions.dates import calendar_date, month_of, year_of
 from salestream.functions.money import MONEY
 from salestream.operators import rollups
 from salestream.operators.contributions import event_date_contributions as contributions_of
@@ -166,29 +166,39 @@ def upsert_additive(spark: SparkSession, base_dir: str, out_dir: str | None = No
 
 
 def ledger_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each net rollup's total against the current ledger total, per grain."""
-    valid = valid_log(spark, base_dir, "camel")
-    buckets = rollups.net_bucket_amounts(valid)
-    tables = rollups.net_rollups_from_buckets(buckets)
-    grains = ("day_category", "day", "month")
-    parts = [
-        tables[grain].select(F.lit(grain).alias("grain"), F.col("total_sales").cast(MONEY).alias("_rollup"), F.lit(None).cast(MONEY).alias("_ledger"))
-        for grain in grains
-    ]
-    # The ledger total is needed once per grain: each current version is counted under all three.
-    ledger = latest_versions(valid.select("seq", "transaction_id", "total_amount")).select(
-        F.explode(F.array(*[F.lit(g) for g in grains])).alias("grain"),
-        F.lit(None).cast(MONEY).alias("_rollup"),
-        F.col("total_amount").cast(MONEY).alias("_ledger"),
+    """Each net rollup's total against the current ledger total, per grain.
+
+    One pass: the per-bucket amounts feed grouping sets for the three grains
+    and one empty grouping set for the sum of current versions.
+    """
+    buckets = rollups.bucket_versions(valid_log(spark, base_dir, "camel"))
+    current = F.when(F.col("is_current"), F.col("total_amount").cast(MONEY))
+    amounts = buckets.select(
+        "transaction_date",
+        "category",
+        year_of(F.col("transaction_date")).alias("year"),
+        month_of(F.col("transaction_date")).alias("month"),
+        F.coalesce(current, F.lit(0).cast(MONEY)).alias("amount"),
+        current.alias("current"),
     )
-    combined = parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(ledger)
-    totals = combined.groupBy("grain").agg(
-        F.coalesce(F.sum("_rollup"), F.lit(0).cast(MONEY)).alias("rollup_total"),
-        F.coalesce(F.sum("_ledger"), F.lit(0).cast(MONEY)).alias("ledger_total"),
+    sets = amounts.groupingSets(
+        [["transaction_date", "category"], ["transaction_date"], ["year", "month"], []],
+        "transaction_date", "category", "year", "month",
+    ).agg(F.sum("amount").alias("total"), F.sum("current").alias("current"), F.grouping_id().alias("_gid"))
+    # grouping_id bits follow (transaction_date, category, year, month); a set bit marks an unused column.
+    grain = (
+        F.when(F.col("_gid") == 3, F.lit("day_category"))
+        .when(F.col("_gid") == 7, F.lit("day"))
+        .when(F.col("_gid") == 12, F.lit("month"))
+        .otherwise(F.lit("ledger"))
     )
+    per_grain = sets.groupBy(grain.alias("grain")).agg(F.sum("total").alias("rollup_total"), F.sum("current").alias("_ledger"))
+    everything = Window.partitionBy()
+    ledger_total = F.max(F.when(F.col("grain") == "ledger", F.col("_ledger"))).over(everything)
+    totals = per_grain.withColumn("ledger_total", F.coalesce(ledger_total, F.lit(0).cast(MONEY))).filter(F.col("grain") != "ledger")
     return totals.select(
         "grain",
-        F.col("rollup_total").cast("double").alias("rollup_total"),
+        F.coalesce(F.col("rollup_total"), F.lit(0).cast(MONEY)).cast("double").alias("rollup_total"),
         F.col("ledger_total").cast("double").alias("ledger_total"),
-        (F.col("rollup_total") - F.col("ledger_total")).cast("double").alias("difference"),
+        (F.coalesce(F.col("rollup_total"), F.lit(0).cast(MONEY)) - F.col("ledger_total")).cast("double").alias("difference"),
     )
