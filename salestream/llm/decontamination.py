@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salestream.llm.tables import materialize, small
-from salestream.llm.text import ascii_lower, split_words
+from salestream.llm.text import LOWER, UPPER, filled, split_words
 
 #: ASCII characters that are neither letters nor digits separate words.
 BREAKS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -27,8 +27,15 @@ BROADCAST_ROWS = 200_000
 
 def hashed_words(df: DataFrame, text: str = "text") -> DataFrame:
     """Replace the text by ``words``, the 64-bit hashes of its words."""
-    words = split_words(ascii_lower(F.col(text)), BREAKS)
-    return df.withColumn("words", F.transform(words, lambda w: F.xxhash64(w))).drop(text)
+    raw = filled(F.col(text))
+    # Lower-casing ASCII texts whole is fast; elsewhere only words with capitals are translated.
+    df = df.withColumn("_ascii", F.octet_length(raw) == F.char_length(raw))
+    df = df.withColumn("_words", split_words(F.when(F.col("_ascii"), F.lower(raw)).otherwise(raw), BREAKS))
+    small_letters = lambda w: F.when(w.rlike("[A-Z]"), F.translate(w, UPPER, LOWER)).otherwise(w)
+    hashes = F.when(F.col("_ascii"), F.transform("_words", lambda w: F.xxhash64(w))).otherwise(
+        F.transform("_words", lambda w: F.xxhash64(small_letters(w)))
+    )
+    return df.withColumn("words", hashes).drop(text, "_ascii", "_words")
 
 
 def gram_hash(words: Column, start: Column, length: int) -> Column:

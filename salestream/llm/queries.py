@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salestream.llm import decontamination, mixing, outliers, rules, sharding
+from salestream.llm import decontamination, mixing, outliers, rules, secrets, sharding, similar
 from salestream.llm.tables import materialize
 from salestream.llm.text import filled, split_words
 from salestream.sources.tables import read_table
@@ -70,3 +70,21 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", n_hit.alias("n_hit"), F.size(items).cast("long").alias("n_items"),
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
     )
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in each document, as counts, a digest of the plain patterns' spans, and all spans."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    ratios = secrets.train_pairs(secrets.label_tokens(documents))
+    found = secrets.scan_secrets(documents, ratios)
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("secrets", lambda s: s["kind"] != "random")
+    return found.select(
+        "doc_id", *map(count, secrets.BASE), F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans")
+    )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose four-word shingles are 85% alike."""
+    return similar.join_similar(read_table(spark, folder, "documents"), gram=4, percent=85)

@@ -25,17 +25,6 @@ def split_words(text: Column, breaks: str = SPACES) -> Column:
     return F.array_remove(F.split(filled(text), breaks), "")
 
 
-def ascii_lower(text: Column) -> Column:
-    """Lower-case A to Z and nothing else.
-
-    ``lower`` does that for pure ASCII texts and is much faster than ``translate``.
-    """
-    text = filled(text)
-    return F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(
-        F.translate(text, UPPER, LOWER)
-    )
-
-
 def count_chars(text: Column, runs: str) -> Column:
     """Characters of a text that belong to runs matching ``runs``."""
     return F.char_length(text) - F.char_length(F.regexp_replace(text, runs, ""))
