@@ -47,9 +47,9 @@ def target_sizes(sizes: DataFrame, weights: list[float], most: float) -> DataFra
     before, rest = order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(0, Window.unboundedFollowing)
     everything = Window.partitionBy(F.lit(0))
     left = F.sum("source_size").over(everything) - F.coalesce(F.sum("bound").over(before), F.lit(0.0))
-    df = df.withColumn("level", left / F.sum("weight").over(rest))
+    df = df.withColumn("level", left / F.sum("weight").over(rest)).withColumn("turn", F.row_number().over(order))
     fits = F.col("level") * F.col("weight") <= F.col("bound")
-    free = F.min(F.when(fits, F.struct(F.col("bound") / F.col("weight"), "level"))).over(everything)["level"]
+    free = F.min(F.when(fits, F.struct("turn", "level"))).over(everything)["level"]
     target = F.least(F.col("bound"), F.coalesce(free * F.col("weight"), F.col("bound")))
     return df.select("source", "source_size", target.alias("target"))
 

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salestream.llm import decontamination, mixing, outliers, rules, secrets, sharding, similar
+from salestream.llm import decontamination, likelihood, mixing, outliers, rules, secrets, sharding, similar, toxicity, warc
 from salestream.llm.tables import materialize
 from salestream.llm.text import filled, split_words
+from salestream.session import new_work_dir
 from salestream.sources.tables import read_table
 
 
@@ -88,3 +89,34 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose four-word shingles are 85% alike."""
     return similar.join_similar(read_table(spark, folder, "documents"), gram=4, percent=85)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that a document is toxic, by models counted on four of five folds."""
+    documents = read_table(spark, folder, "documents")
+    model = toxicity.train_toxicity(documents, read_table(spark, folder, "labels").where(fold(5) != 0))
+    scored = toxicity.score_toxicity(documents, model)
+    return scored.select("doc_id", (fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def page_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages as WARC files, read them back, and report what each record holds."""
+    path = f"{new_work_dir(spark, 'archive')}/pages"
+    warc.archive_pages(read_table(spark, folder, "pages"), path)
+    page = lambda c: F.regexp_extract(c, r"<urn:page:(-?\d+)>", 1).cast("long")
+    stored = warc.read_warc(spark, path).where("record_type = 'response'").select(
+        page("record_id").alias("page_id"), F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.sha2("payload", 256).alias("payload_digest"), "record_type", F.lit(None).cast("long").alias("refers_to"),
+    )
+    again = warc.read_warc(spark, path, payload=False).where("record_type = 'revisit'").select(
+        page("record_id").alias("page_id"), F.col("payload_length").cast("long").alias("payload_bytes"),
+        F.substring_index("digest", ":", -1).alias("payload_digest"), "record_type", page("refers_to").alias("refers_to"),
+    )
+    return stored.unionByName(again)
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Summed and mean log-probability of each document's words, given the words around them."""
+    documents = read_table(spark, folder, "documents")
+    scored = likelihood.score_likelihood(documents, likelihood.train_likelihood(documents))
+    return scored.withColumn("per_word", F.col("log_likelihood") / F.greatest("n_words", F.lit(1)))
