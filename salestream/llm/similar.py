@@ -8,9 +8,10 @@ shingles of one class are indexed instead. The argument stays exact: if two simi
 no rare shingle and at most one of each class in common, they would differ in too many.
 
 Texts with equal sets count as one. Sets that share an index entry are first compared with one
-of them alone; only sets that this leaves in different components are compared with each other.
-A group of thousands of near copies thus costs a few comparisons per text, and no link between
-components is lost.
+of them alone, their leader. That is repeated with other leaders for sets in different
+components, as long as it finds links. Only sets that this leaves in different components are
+compared with each other. A group of thousands of near copies thus costs a few comparisons per
+text, and no link between components is lost.
 """
 
 from __future__ import annotations
@@ -158,16 +159,30 @@ def similar_pairs(pairs: DataFrame, documents: DataFrame, sets: DataFrame, gram:
     return both.where(100 * F.col("common") >= percent * union).select("a", "b")
 
 
-def open_pairs(index: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs of sets that share an entry but lie in different components."""
-    rows = index.join(roots, "node", "left").select("entry", "node", F.coalesce("root", "node").alias("root"))
+def open_rows(index: DataFrame, roots: DataFrame) -> DataFrame:
+    """The index entries whose sets lie in more than one component, with each set's ``root``."""
+    rows = index.select("entry", "node").join(roots, "node", "left").select("entry", "node", F.coalesce("root", "node").alias("root"))
     split = rows.groupBy("entry").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("entry")
-    rows = materialize(rows.join(split, "entry", "left_semi"), "open")
+    return materialize(rows.join(split, "entry", "left_semi"), "open")
+
+
+def distinct_pairs(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def leader_pairs(rows: DataFrame, turn: int) -> DataFrame:
+    """Each set with the leader of its entry, unless they are in one component already."""
+    leader = F.min(F.struct(F.xxhash64("node", F.lit(turn)), F.col("node").alias("a"), F.col("root").alias("lead")))
+    leaders = rows.groupBy("entry").agg(leader.alias("x")).select("entry", "x.a", "x.lead")
+    return distinct_pairs(rows.join(leaders, "entry").where("root <> lead").select("a", F.col("node").alias("b")))
+
+
+def open_pairs(rows: DataFrame) -> DataFrame:
+    """All pairs of sets that share an entry but lie in different components."""
     parts = rows.select("entry", "root").distinct()
     met = parts.withColumnRenamed("root", "root_a").join(parts.withColumnRenamed("root", "root_b"), "entry").where("root_a < root_b")
     side = lambda name: rows.select("entry", F.col("node").alias(name), F.col("root").alias(f"root_{name}"))
-    pairs = met.join(side("a"), ["entry", "root_a"]).join(side("b"), ["entry", "root_b"])
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return distinct_pairs(met.join(side("a"), ["entry", "root_a"]).join(side("b"), ["entry", "root_b"]))
 
 
 def join_similar(documents: DataFrame, gram: int = 5, percent: int = 80) -> DataFrame:
@@ -183,11 +198,16 @@ def join_similar(documents: DataFrame, gram: int = 5, percent: int = 80) -> Data
     counts = bucket_counts(documents, gram)
     index = documents.mapInArrow(index_sets(gram, percent, counts), "entry long, node long").distinct()
     index = materialize(index, "index")
-    first = index.groupBy("entry").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a < last").select("entry", "a")
-    index = materialize(index.join(first, "entry", "left_semi"), "shared")
-    tried = materialize(index.join(first, "entry").where("a < node").select("a", F.col("node").alias("b")).distinct(), "pairs")
-    links = materialize(similar_pairs(tried, documents, sets, gram, percent), "similar")
-    rest = materialize(open_pairs(index, components(links)).join(tried, ["a", "b"], "left_anti"), "pairs")
+    roots = index.select("node", F.col("node").alias("root")).limit(0)
+    links = tried = index.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
+    turn, found = 0, True
+    while found:
+        index = open_rows(index, roots)
+        pairs = materialize(leader_pairs(index, turn).join(tried, ["a", "b"], "left_anti"), "pairs")
+        similar = materialize(similar_pairs(pairs, documents, sets, gram, percent), "similar")
+        links, tried, turn, found = links.unionByName(similar), tried.unionByName(pairs), turn + 1, not similar.isEmpty()
+        roots = components(links) if found else roots
+    rest = materialize(open_pairs(index).join(tried, ["a", "b"], "left_anti"), "pairs")
     links = links.unionByName(similar_pairs(rest, documents, sets, gram, percent))
 
     rows = sets.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
