@@ -36,7 +36,7 @@ from salestream.schema import (
 NUMERIC_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 INTEGER_TEXT = r"^\s*([+-]?[0-9]+)\s*$"
 DATE_TEXT = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+    r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
     r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?)?"
     r"(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
@@ -65,20 +65,13 @@ def decode_messages(log: DataFrame, dialect: str, value_column: str = "value") -
     carried = [F.col(c) for c in log.columns]
     value = F.col(value_column)
 
-    # Parse "[" + text + "]" once: a standard object followed by anything but
-    # white space does not parse, unless a "]" in the text closes the array
-    # early; only such texts get a second, array-length check.
-    wrapped = F.concat(F.lit("["), value, F.lit("]"))
+    # The text is parsed as the first of two array elements. The second, its own hash, is found
+    # in its place only if the text is one whole value with nothing after it.
+    mark = F.xxhash64(value)
+    wrapped = F.concat(F.lit("["), value, F.lit(","), mark.cast("string"), F.lit("]"))
     parsed = log.select(*carried, F.try_parse_json(wrapped).alias("_wrapped"))
-    whole = F.when(
-        value.contains("]"), F.coalesce(F.json_array_length(wrapped) == 1, F.lit(False))
-    ).otherwise(F.lit(True))
-    is_object = (
-        F.col("_wrapped").isNotNull()
-        & F.variant_get(F.col("_wrapped"), "$[1]", "variant").isNull()
-        & value.rlike(JSON_OBJECT_START)
-        & whole
-    )
+    alone = F.try_variant_get(F.col("_wrapped"), "$[1]", "bigint") == mark
+    is_object = F.coalesce(alone, F.lit(False)) & value.rlike(JSON_OBJECT_START)
     parsed = parsed.select(*carried, is_object.alias("_object"), "_wrapped")
     fields = parsed.select(
         *carried,

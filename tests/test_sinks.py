@@ -8,7 +8,7 @@ from salestream.functions.decode import decode_messages, valid_transactions
 from salestream.plans import export
 from salestream.sinks import jdbc
 from salestream.sinks.tables import committed_versions, ensure_tables, read_current, write_next, write_version
-from salestream.sources.synthetic import CATEGORIES, PAYMENT_METHODS, synthetic_messages, synthetic_transactions
+from synthetic import CATEGORIES, PAYMENT_METHODS, synthetic_messages, synthetic_transactions
 from salestream.schema import TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
 
 
