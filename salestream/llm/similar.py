@@ -9,7 +9,7 @@ no rare shingle and at most one of each class in common, they would differ in to
 
 Texts with equal sets count as one. Sets that share an index entry are first compared with one
 of them alone, their leader. That is repeated with other leaders for sets in different
-components, as long as it finds links. Only sets that this leaves in different components are
+components, as long as many of them turn out similar. Only sets that this leaves in different components are
 compared with each other. A group of thousands of near copies thus costs a few comparisons per
 text, and no link between components is lost.
 """
@@ -31,6 +31,8 @@ from salestream.llm.tables import materialize, small
 #: Shingles are counted in so many buckets. What matters is that all tasks use the same counts.
 BUCKETS, BLOCK = 1 << 20, 1 << 12
 BROADCAST_ROWS = 500_000
+#: Another round of leaders follows one in which at least one comparison in so many found a link.
+WORTHWHILE = 5
 
 
 def sets_of(batches: Iterator[pa.RecordBatch], gram: int) -> Iterator[tuple[object, np.ndarray]]:
@@ -200,13 +202,14 @@ def join_similar(documents: DataFrame, gram: int = 5, percent: int = 80) -> Data
     index = materialize(index, "index")
     roots = index.select("node", F.col("node").alias("root")).limit(0)
     links = tried = index.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
-    turn, found = 0, True
-    while found:
-        index = open_rows(index, roots)
+    turn, useful = 0, True
+    index = open_rows(index, roots)
+    while useful:
         pairs = materialize(leader_pairs(index, turn).join(tried, ["a", "b"], "left_anti"), "pairs")
         similar = materialize(similar_pairs(pairs, documents, sets, gram, percent), "similar")
-        links, tried, turn, found = links.unionByName(similar), tried.unionByName(pairs), turn + 1, not similar.isEmpty()
-        roots = components(links) if found else roots
+        useful = WORTHWHILE * similar.count() > pairs.count()
+        links, tried, turn = links.unionByName(similar), tried.unionByName(pairs), turn + 1
+        index = open_rows(index, components(links))
     rest = materialize(open_pairs(index).join(tried, ["a", "b"], "left_anti"), "pairs")
     links = links.unionByName(similar_pairs(rest, documents, sets, gram, percent))
 
