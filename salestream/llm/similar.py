@@ -12,6 +12,9 @@ of them alone, their leader. That is repeated with other leaders for sets in dif
 components, as long as many of them turn out similar. Only sets that this leaves in different components are
 compared with each other. A group of thousands of near copies thus costs a few comparisons per
 text, and no link between components is lost.
+
+Before any two sets are compared, sketches of fixed size tell how much they differ at least.
+That settles most pairs that share no more than a passage, without reading their texts.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salestream.llm.components import components
@@ -31,6 +34,8 @@ from salestream.llm.tables import materialize, small
 #: Shingles are counted in so many buckets. What matters is that all tasks use the same counts.
 BUCKETS, BLOCK = 1 << 20, 1 << 12
 BROADCAST_ROWS = 500_000
+#: Bits of a set's sketch. Longer sketches settle more pairs; the result does not depend on it.
+SKETCH = 1024
 #: Another round of leaders follows one in which at least one comparison in so many found a link.
 WORTHWHILE = 5
 
@@ -48,6 +53,15 @@ def set_key(tokens: np.ndarray) -> int:
     return int(mix(np.array([mix(tokens).sum(dtype=U) + U(len(tokens))], U)).view(np.int64)[0])
 
 
+def sketch(tokens: np.ndarray) -> np.ndarray:
+    """For each bit whether an odd number of shingles falls on it.
+
+    Sketches of two sets differ in no more bits than the sets differ in shingles.
+    """
+    bits = np.bincount((mix(tokens + U(1)) % U(SKETCH)).astype(np.int64), minlength=SKETCH) & 1
+    return np.packbits(bits.astype(bool)).view(np.int64)
+
+
 def count_tokens(gram: int):
     """For each partition, counts of its shingles by bucket, as blocks."""
     def run(batches):
@@ -133,10 +147,13 @@ def index_sets(gram: int, percent: int, counts: np.ndarray):
 def describe_sets(gram: int):
     def run(batches):
         for batch in batches:
-            rows = [(key, len(tokens), set_key(tokens) if len(tokens) else None) for key, tokens in sets_of([batch], gram)]
+            rows = [(key, len(t), set_key(t) if len(t) else None, sketch(t)) for key, t in sets_of([batch], gram)]
             if rows:
-                ids, sizes, nodes = zip(*rows)
-                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64())], ["doc_id", "n_shingles", "node"])
+                ids, sizes, nodes, sketches = zip(*rows)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(sketches, pa.list_(pa.int64()))],
+                    ["doc_id", "n_shingles", "node", "sketch"],
+                )
     return run
 
 
@@ -148,10 +165,24 @@ def list_tokens(gram: int):
     return run
 
 
-def similar_pairs(pairs: DataFrame, documents: DataFrame, sets: DataFrame, gram: int, percent: int) -> DataFrame:
+def may_be_similar(a: str, b: str, percent: int) -> Column:
+    """False where sizes and sketches (``<a>_about``, ``<b>_about``) rule out that two sets are similar."""
+    size = lambda side: F.col(f"{side}_about.n_shingles")
+    word = lambda side, k: F.get(F.col(f"{side}_about.sketch"), F.lit(k))
+    bits = sum((F.bit_count(word(a, k).bitwiseXOR(word(b, k))) for k in range(SKETCH // 64)), F.lit(0))
+    return (100 + percent) * F.greatest(bits, F.abs(size(a) - size(b))) <= (100 - percent) * (size(a) + size(b))
+
+
+def about(nodes: DataFrame, name: str) -> DataFrame:
+    return nodes.select(F.col("node").alias(name), F.struct("n_shingles", "sketch").alias(f"{name}_about"))
+
+
+def similar_pairs(pairs: DataFrame, documents: DataFrame, nodes: DataFrame, gram: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b) of sets that are similar enough, by their whole sets."""
+    pairs = pairs.join(about(nodes, "a"), "a").join(about(nodes, "b"), "b").where(may_be_similar("a", "b", percent))
+    pairs = materialize(pairs.select("a", "b"), "likely")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    holders = materialize(sets.join(wanted, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id")).select("doc_id"), "holders")
+    holders = materialize(nodes.join(wanted, "node", "left_semi").select("doc_id"), "holders")
     texts = documents.join(small(holders, holders.count(), BROADCAST_ROWS), "doc_id", "left_semi")
     tokens = materialize(texts.mapInArrow(list_tokens(gram), "node long, tokens array<long>").dropDuplicates(["node"]), "tokens")
     side = lambda name: tokens.select(F.col("node").alias(name), F.col("tokens").alias(f"{name}_tokens"))
@@ -179,12 +210,19 @@ def leader_pairs(rows: DataFrame, turn: int) -> DataFrame:
     return distinct_pairs(rows.join(leaders, "entry").where("root <> lead").select("a", F.col("node").alias("b")))
 
 
-def open_pairs(rows: DataFrame) -> DataFrame:
-    """All pairs of sets that share an entry but lie in different components."""
-    parts = rows.select("entry", "root").distinct()
-    met = parts.withColumnRenamed("root", "root_a").join(parts.withColumnRenamed("root", "root_b"), "entry").where("root_a < root_b")
-    side = lambda name: rows.select("entry", F.col("node").alias(name), F.col("root").alias(f"root_{name}"))
-    return distinct_pairs(met.join(side("a"), ["entry", "root_a"]).join(side("b"), ["entry", "root_b"]))
+def open_pairs(rows: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs of sets in different components that share an entry and may be similar.
+
+    In each entry, sets outside its largest component meet all others. Pairs are judged by
+    their sketches as they meet, so that only likely ones leave the join.
+    """
+    parts = rows.groupBy("entry", "root").agg(F.count("*").alias("n"))
+    largest = parts.groupBy("entry").agg(F.max_by("root", F.struct("n", "root")).alias("largest"))
+    side = lambda name: rows.join(about(nodes, "node"), "node").select(
+        "entry", F.col("node").alias(name), F.col("root").alias(f"{name}_root"), F.col("node_about").alias(f"{name}_about")
+    )
+    others = side("a").join(largest, "entry").where("a_root <> largest").drop("largest")
+    return distinct_pairs(others.join(side("b"), "entry").where((F.col("a_root") != F.col("b_root")) & may_be_similar("a", "b", percent)))
 
 
 def join_similar(documents: DataFrame, gram: int = 5, percent: int = 80) -> DataFrame:
@@ -196,7 +234,11 @@ def join_similar(documents: DataFrame, gram: int = 5, percent: int = 80) -> Data
     than ``gram`` words is one shingle; a text without words, or null, is linked with nothing.
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sets = materialize(documents.mapInArrow(describe_sets(gram), "doc_id long, n_shingles long, node long"), "sets")
+    sets = materialize(documents.mapInArrow(describe_sets(gram), "doc_id long, n_shingles long, node long, sketch array<long>"), "sets")
+    nodes = sets.where("node is not null").groupBy("node").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")
+    )
+    nodes = materialize(nodes, "nodes")
     counts = bucket_counts(documents, gram)
     index = documents.mapInArrow(index_sets(gram, percent, counts), "entry long, node long").distinct()
     index = materialize(index, "index")
@@ -206,12 +248,12 @@ def join_similar(documents: DataFrame, gram: int = 5, percent: int = 80) -> Data
     index = open_rows(index, roots)
     while useful:
         pairs = materialize(leader_pairs(index, turn).join(tried, ["a", "b"], "left_anti"), "pairs")
-        similar = materialize(similar_pairs(pairs, documents, sets, gram, percent), "similar")
+        similar = materialize(similar_pairs(pairs, documents, nodes, gram, percent), "similar")
         useful = WORTHWHILE * similar.count() > pairs.count()
         links, tried, turn = links.unionByName(similar), tried.unionByName(pairs), turn + 1
         index = open_rows(index, components(links))
-    rest = materialize(open_pairs(index).join(tried, ["a", "b"], "left_anti"), "pairs")
-    links = links.unionByName(similar_pairs(rest, documents, sets, gram, percent))
+    rest = materialize(open_pairs(index, nodes, percent).join(tried, ["a", "b"], "left_anti"), "pairs")
+    links = links.unionByName(similar_pairs(rest, documents, nodes, gram, percent))
 
     rows = sets.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     rows = materialize(rows.select("doc_id", "n_shingles", "root"), "members")
