@@ -9,6 +9,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(38,6)"
+#: A trillion amounts of this size still fit a decimal total.
+EXACT_BELOW = 1e20
 
 
 def money(amount: Column) -> Column:
@@ -16,6 +18,21 @@ def money(amount: Column) -> Column:
     return amount.cast(MONEY)
 
 
+def sum_parts(amount: Column) -> tuple[Column, Column]:
+    """Sums of the amounts below ``EXACT_BELOW``, as a decimal, and of all others, as a double.
+
+    The others would overflow a decimal total. A part without amounts is null.
+    """
+    fits = F.abs(amount) < EXACT_BELOW
+    return F.sum(F.when(fits, amount.try_cast(MONEY))), F.sum(F.when(~fits, amount.cast("double")))
+
+
+def join_parts(exact: Column, large: Column) -> Column:
+    """One total, as double, from both parts."""
+    exact = exact.cast("double")
+    return F.coalesce(exact + large, exact, large)
+
+
 def exact_sum(amount: Column) -> Column:
-    """Sum of the amounts as exact decimals, returned as double."""
-    return F.sum(money(amount)).cast("double")
+    """Sum of the amounts as exact decimals, returned as double; huge amounts are added as doubles."""
+    return join_parts(*sum_parts(amount))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salestream.functions.dates import calendar_date, month_of, year_of
-from salestream.functions.money import MONEY, exact_sum
+from salestream.functions.money import MONEY, exact_sum, join_parts, sum_parts
 
 
 def bucket_versions(valid: DataFrame) -> DataFrame:
@@ -44,16 +44,16 @@ def bucket_versions(valid: DataFrame) -> DataFrame:
 def net_bucket_amounts(valid: DataFrame) -> DataFrame:
     """(transaction_date, category, amount) rows whose bucket sums are the net rollup.
 
-    ``amount`` is a decimal: the current version's amount in its bucket, and 0
-    in every other bucket any version reached, which keeps emptied buckets.
+    ``amount`` is the current version's amount in its bucket, and 0 in every
+    other bucket any version reached, which keeps emptied buckets.
     One pass over the messages.
     """
-    amount = F.when(F.col("is_current"), F.col("total_amount").cast(MONEY)).otherwise(F.lit(0).cast(MONEY))
+    amount = F.when(F.col("is_current"), F.col("total_amount")).otherwise(F.lit(0.0))
     return bucket_versions(valid).select("transaction_date", "category", amount.alias("amount"))
 
 
 def _sum_amounts(buckets: DataFrame, keys: list) -> DataFrame:
-    return buckets.groupBy(*keys).agg(F.sum("amount").cast("double").alias("total_sales"))
+    return buckets.groupBy(*keys).agg(exact_sum(F.col("amount")).alias("total_sales"))
 
 
 def net_sales_per_day_category(valid: DataFrame) -> DataFrame:
@@ -90,10 +90,11 @@ def net_rollup_grouping_sets(valid: DataFrame) -> DataFrame:
     The day-category partial sums are computed once; the day and month grains
     are grouping sets over them, so the message data is aggregated in one pass.
     """
+    exact, large = sum_parts(F.col("amount"))
     day_category = (
         net_bucket_amounts(valid)
         .groupBy("transaction_date", "category")
-        .agg(F.sum("amount").alias("amount"))
+        .agg(exact.alias("exact"), large.alias("large"))
         .withColumn("year", year_of(F.col("transaction_date")))
         .withColumn("month", month_of(F.col("transaction_date")))
     )
@@ -103,7 +104,7 @@ def net_rollup_grouping_sets(valid: DataFrame) -> DataFrame:
         "category",
         "year",
         "month",
-    ).agg(F.sum("amount").cast("double").alias("total_sales"), F.grouping_id().alias("_gid"))
+    ).agg(join_parts(F.sum("exact"), F.sum("large")).alias("total_sales"), F.grouping_id().alias("_gid"))
     # grouping_id bits follow (transaction_date, category, year, month); a set bit marks an unused column.
     grain = (
         F.when(F.col("_gid") == 3, F.lit("day_category"))
