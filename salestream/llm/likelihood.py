@@ -5,9 +5,10 @@ probabilities of all words, each hidden in turn, score a text. Words are coded a
 32 values, so that predicting one of 1,024 classes takes two small softmaxes: frequent words
 have a class each, and the rest share classes by hash.
 
-Training is distributed: a fixed share of all word windows is dealt to shards, each shard
-trains the current network on its windows, and the results are averaged, a few times over. More
-text means more windows and more shards, while a shard and the network keep their size.
+Training is distributed and sees every word of every text once. Passages are dealt to shards,
+and the shards to a few rounds. In a round each of its shards trains the current network on all
+its words, and the results are averaged. More text means more shards, while a shard and the
+network keep their size.
 """
 
 from __future__ import annotations
@@ -24,6 +25,11 @@ DIGIT, WIDTH = 32, 16
 CLASSES, OWN_CLASS = DIGIT * DIGIT, 768
 OUTSIDE = CLASSES  # stands for the words beyond either end of a text
 AROUND = (-2, -1, 1, 2)
+REACH = max(AROUND)
+#: Where the weights of each place around a word begin.
+PLACES = np.arange(len(AROUND)) * (CLASSES + 1)
+#: Longer texts are dealt to the shards in passages of so many words.
+PASSAGE = 2048
 SHAPES = {
     "context": (len(AROUND), CLASSES + 1, WIDTH), "bias": (WIDTH,), "high": (WIDTH, DIGIT), "high_bias": (DIGIT,),
     "given": (DIGIT, WIDTH), "low": (WIDTH, DIGIT), "low_bias": (DIGIT,),
@@ -35,54 +41,60 @@ def new_network(seed: int = 1) -> dict[str, np.ndarray]:
     return {k: rng.normal(0, 0.1, s).astype(np.float32) if "bias" not in k else np.zeros(s, np.float32) for k, s in SHAPES.items()}
 
 
-def softmax_logs(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
-
-
-def forward(net: dict[str, np.ndarray], windows: np.ndarray, target: np.ndarray):
-    """Hidden states and the log-probabilities of both digits of each target."""
-    total = net["bias"] + sum(net["context"][k][windows[:, k]] for k in range(len(AROUND)))
-    hidden = np.tanh(total)
-    high = softmax_logs(hidden @ net["high"] + net["high_bias"])
-    second = hidden + net["given"][target // DIGIT]
-    return hidden, second, high, softmax_logs(second @ net["low"] + net["low_bias"])
+def hidden_states(net: dict[str, np.ndarray], windows: np.ndarray) -> np.ndarray:
+    found = net["context"].reshape(-1, WIDTH).take((windows + PLACES).ravel(), axis=0).reshape(len(windows), len(AROUND), WIDTH)
+    return np.tanh(sum((found[:, k] for k in range(len(AROUND))), net["bias"]))
 
 
 def log_likelihood(net, windows: np.ndarray, target: np.ndarray) -> np.ndarray:
-    _, _, high, low = forward(net, windows, target)
-    rows = np.arange(len(target))
-    return high[rows, target // DIGIT].astype(float) + low[rows, target % DIGIT]
+    """Log-probability of each target's class: that of its first digit, then of its second."""
+    hidden, rows = hidden_states(net, windows), np.arange(len(target))
+    high = hidden @ net["high"] + net["high_bias"]
+    low = hidden @ net["low"] + (net["given"] @ net["low"] + net["low_bias"])[target // DIGIT]
+    digit = lambda x, at: x[rows, at].astype(float) - np.log(np.exp(x).sum(axis=1))
+    return digit(high, target // DIGIT) + digit(low, target % DIGIT)
 
 
-def train(net: dict[str, np.ndarray], windows: np.ndarray, target: np.ndarray, rate: float = 0.1, batch: int = 256) -> dict[str, np.ndarray]:
+def train(net: dict[str, np.ndarray], windows: np.ndarray, target: np.ndarray, rate: float = 0.1, batch: int = 512) -> dict[str, np.ndarray]:
     """One pass of Adagrad over the windows."""
     net = {k: v.copy() for k, v in net.items()}
     seen = {k: np.full(v.shape, 1e-2, np.float32) for k, v in net.items()}
-
-    def step(name, at, gradient):
-        np.add.at(seen[name], at, gradient**2)
-        np.add.at(net[name], at, -rate * gradient / np.sqrt(seen[name][at]))
+    digits = np.eye(DIGIT, dtype=np.float32)
+
+    def step(name, gradient):
+        seen[name] += gradient * gradient
+        net[name] -= rate * gradient / np.sqrt(seen[name])
+
+    def step_context(at, gradient):
+        """Add up the gradients of each row, as differences of running sums, and move only those rows."""
+        order = np.argsort(at.astype(np.int16), kind="stable")
+        at = at[order]
+        last = np.flatnonzero(np.append(at[1:] != at[:-1], True))
+        total = np.cumsum(gradient.take(order * len(gradient) // len(order), axis=0), axis=0, dtype=float)[last]
+        total, at = np.diff(total, axis=0, prepend=0).astype(np.float32), at[last]
+        squares, weights = seen["context"].reshape(-1, WIDTH), net["context"].reshape(-1, WIDTH)
+        squares[at] += total * total
+        weights[at] -= rate * total / np.sqrt(squares[at])
 
     for i in range(0, len(target), batch):
         w, t = windows[i : i + batch], target[i : i + batch]
-        hidden, second, high, low = forward(net, w, t)
-        rows = np.arange(len(t))
-        d_high, d_low = np.exp(high), np.exp(low)
-        d_high[rows, t // DIGIT] -= 1
-        d_low[rows, t % DIGIT] -= 1
-        d_high, d_low = d_high / len(t), d_low / len(t)
+        rows, n = np.arange(len(t)), np.float32(len(t))
+        hidden = hidden_states(net, w)
+        second = hidden + net["given"][t // DIGIT]
+        d_high, d_low = np.exp(hidden @ net["high"] + net["high_bias"]), np.exp(second @ net["low"] + net["low_bias"])
+        d_high /= d_high.sum(axis=1, keepdims=True) * n
+        d_low /= d_low.sum(axis=1, keepdims=True) * n
+        d_high[rows, t // DIGIT] -= 1 / n
+        d_low[rows, t % DIGIT] -= 1 / n
         d_second = d_low @ net["low"].T
-        d_total = (d_high @ net["high"].T + d_second) * (1 - hidden**2)
-        whole = slice(None)
-        step("high", whole, hidden.T @ d_high)
-        step("high_bias", whole, d_high.sum(axis=0))
-        step("low", whole, second.T @ d_low)
-        step("low_bias", whole, d_low.sum(axis=0))
-        step("given", t // DIGIT, d_second)
-        step("bias", whole, d_total.sum(axis=0))
-        for k in range(len(AROUND)):
-            step("context", (k, w[:, k]), d_total)
+        d_total = (d_high @ net["high"].T + d_second) * (1 - hidden * hidden)
+        step("high", hidden.T @ d_high)
+        step("high_bias", d_high.sum(axis=0))
+        step("low", second.T @ d_low)
+        step("low_bias", d_low.sum(axis=0))
+        step("given", digits[t // DIGIT].T @ d_second)
+        step("bias", d_total.sum(axis=0))
+        step_context((w + PLACES).ravel(), d_total)
     return net
 
 
@@ -104,6 +116,26 @@ def windows_of(classes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return out
 
 
+def passages_of(classes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All words in passages, each with the words within reach on both sides, and the passages' offsets."""
+    pieces = -(-np.diff(bounds) // PASSAGE)
+    text = np.repeat(np.arange(len(pieces)), pieces)
+    start = bounds[text] + PASSAGE * (np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces))
+    sizes = np.minimum(start + PASSAGE, bounds[text + 1]) - start + 2 * REACH
+    offsets = np.concatenate([[0], np.cumsum(sizes)])
+    at = np.arange(offsets[-1]) + np.repeat(start - REACH - offsets[:-1], sizes)
+    inside = (at >= np.repeat(bounds[text], sizes)) & (at < np.repeat(bounds[text + 1], sizes))
+    return np.where(inside, classes[np.where(inside, at, 0)], OUTSIDE) if len(at) else at, offsets
+
+
+def targets_of(passages: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where the passages' own words are, without those that only surround them."""
+    own = np.ones(len(passages), bool)
+    for k in range(REACH):
+        own[offsets[:-1] + k] = own[offsets[1:] - 1 - k] = False
+    return np.flatnonzero(own)
+
+
 def count_words(batches):
     for batch in batches:
         for _, data, offsets in slices(batch, "text"):
@@ -111,47 +143,44 @@ def count_words(batches):
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["word", "n"])
 
 
-def train_likelihood(documents: DataFrame, every: int = 100, shard_windows: int = 50_000, rounds: int = 3):
-    """Vocabulary, ranks and network, from the whole corpus.
+def train_likelihood(documents: DataFrame, shard_words: int = 500_000, rounds: int = 3):
+    """Vocabulary, ranks and network, from every word of the corpus.
 
-    Words are counted everywhere. One word in ``every``, chosen by a hash of its surroundings,
-    becomes a training window. Reruns agree up to the order in which sums are taken.
+    Reruns on the same files agree up to the order in which sums are taken.
     """
     texts = documents.select("text")
-    words = texts.mapInArrow(count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    words = materialize(texts.mapInArrow(count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
     top = words.orderBy(F.desc("n"), "word").limit(OWN_CLASS).toPandas()["word"].to_numpy(np.int64).view(U)
     order = np.argsort(top)
     vocabulary, ranks = top[order], order.astype(np.int64)
 
-    def choose(batches):
+    def cut(batches):
         for batch in batches:
             for _, data, offsets in slices(batch, "text"):
                 found, bounds = word_hashes(data, offsets)
                 if len(found):
-                    classes = classes_of(found, vocabulary, ranks)
-                    around = windows_of(classes, bounds)
-                    near = mix(found + mix(np.concatenate([found[1:], found[:1]])))
-                    taken = near % U(every) == 0
-                    yield pa.RecordBatch.from_arrays([pa.array(near[taken].view(np.int64)), pa.array(classes[taken].astype(np.int32)), *[pa.array(around[taken, k].astype(np.int32)) for k in range(len(AROUND))]], ["pick", "target", *names])
-
-    names = [f"c{k}" for k in range(len(AROUND))]
-    windows = materialize(texts.mapInArrow(choose, "pick long, target int, " + ", ".join(f"{n} int" for n in names)), "windows")
-    shards = max(1, -(-windows.count() // shard_windows))
-    # Repeated passages give equal windows; the row's own number spreads them over the shards.
-    dealt = windows.withColumn("shard", F.pmod(F.xxhash64("pick", F.monotonically_increasing_id()), F.lit(shards)).cast("int"))
-    dealt = materialize(dealt.repartition(shards, "shard"), "shards")
+                    passages, ends = passages_of(classes_of(found, vocabulary, ranks), bounds)
+                    yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(passages, pa.int16()))], ["classes"])
+
+    total = words.agg(F.sum("n")).first()[0] or 0
+    shards = max(1, -(-total // (shard_words * rounds))) * rounds
+    dealt = texts.mapInArrow(cut, "classes array<short>").withColumn("pick", F.xxhash64("classes"))
+    # Copies of a passage have the same hash; the row's own number spreads them over the shards.
+    dealt = dealt.withColumn("shard", F.pmod(F.xxhash64("pick", F.monotonically_increasing_id()), F.lit(shards)).cast("int"))
+    dealt = materialize(dealt, "passages")
     net = new_network()
-    for _ in range(rounds):
+    for turn in range(rounds):
         shared = documents.sparkSession.sparkContext.broadcast(net)
 
         def learn(table: pa.Table) -> pa.Table:
-            x = np.stack([table.column(n).to_numpy() for n in ["pick", "target", *names]], 1)
-            x = x[np.lexsort(x.T[::-1])]
-            trained = train(shared.value, x[:, 2:], x[:, 1])
-            return pa.table({"name": list(trained), "n": [len(x)] * len(trained), "weights": pa.array([(v.ravel() * len(x)).tolist() for v in trained.values()], pa.list_(pa.float64()))})
+            lists = table.sort_by("pick").column("classes").combine_chunks()
+            passages, offsets = lists.flatten().to_numpy().astype(np.int64), np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
+            at = np.random.default_rng(0).permutation(targets_of(passages, offsets))
+            trained = train(shared.value, np.stack([passages[at + d] for d in AROUND], 1), passages[at])
+            return pa.table({"name": list(trained), "n": [len(at)] * len(trained), "weights": pa.array([v.ravel() * float(len(at)) for v in trained.values()], pa.list_(pa.float64()))})
 
         form = "name string, n long, weights array<double>"
-        results = dealt.groupBy("shard").applyInArrow(learn, form)
+        results = dealt.where(F.col("shard") % rounds == turn).repartition(shards // rounds, "shard").groupBy("shard").applyInArrow(learn, form)
         # Sums of sums: no task adds up more than a few dozen networks at a time on its way.
         results = results.withColumn("part", F.spark_partition_id() % 64).groupBy("name", "part").applyInArrow(add_networks, form)
         for row in results.groupBy("name").applyInArrow(add_networks, form).toLocalIterator():
@@ -181,7 +210,7 @@ def score_likelihood(documents: DataFrame, model) -> DataFrame:
                 found, bounds = word_hashes(data, offsets)
                 classes = classes_of(found, vocabulary, ranks)
                 around = windows_of(classes, bounds)
-                logs = [log_likelihood(net, around[i : i + 65_536], classes[i : i + 65_536]) for i in range(0, len(found), 65_536)]
+                logs = [log_likelihood(net, around[i : i + 4096], classes[i : i + 4096]) for i in range(0, len(found), 4096)]
                 total = np.concatenate([[0.0], np.cumsum(np.concatenate(logs))]) if logs else np.zeros(1)
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(np.diff(bounds).astype(np.int64)), pa.array(total[bounds[1:]] - total[bounds[:-1]])], ["doc_id", "n_words", "log_likelihood"])
 

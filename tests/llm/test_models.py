@@ -43,6 +43,23 @@ def test_windows_stay_inside_their_text():
     assert around.tolist() == [[out, out, 6, 7], [out, 5, 7, out], [5, 6, out, out], [out, out, out, out]]
 
 
+def test_every_word_is_trained_on_once():
+    classes, bounds = np.arange(5_000) % 1_000, np.array([0, 0, 1, 4_990, 5_000])
+    passages, offsets = likelihood.passages_of(classes, bounds)
+    at = likelihood.targets_of(passages, offsets)
+    assert len(offsets) == 6 and passages[at].tolist() == classes.tolist()
+    around = np.stack([passages[at + d] for d in likelihood.AROUND], 1)
+    assert around.tolist() == likelihood.windows_of(classes, bounds).tolist()
+
+
+def test_no_word_pair_is_left_out_of_training(spark):
+    pairs = [(i, f"a{i} b{i} " * 50) for i in range(20)] * 100
+    model = likelihood.train_likelihood(spark.createDataFrame(pairs, "doc_id long, text string"))
+    swapped = [(i, f"a{i} b{i}") for i in range(20)] + [(100 + i, f"a{i} b{(i + 7) % 20}") for i in range(20)]
+    scored = {r.doc_id: r.log_likelihood for r in likelihood.score_likelihood(spark.createDataFrame(swapped, "doc_id long, text string"), model).collect()}
+    assert all(scored[i] > scored[100 + i] + 2 for i in range(20))
+
+
 def test_likelihood_prefers_the_language_it_learned(spark):
     rng = random.Random(5)
     follow = {f"w{i}": [f"w{(i * 7 + k) % 40}" for k in range(2)] for i in range(40)}
@@ -55,7 +72,7 @@ def test_likelihood_prefers_the_language_it_learned(spark):
 
     texts = [(i, " ".join(chain(200))) for i in range(200)]
     mixed = [(1000 + i, " ".join(rng.sample(w := t.split(), len(w)))) for i, t in texts[:20]]
-    model = likelihood.train_likelihood(spark.createDataFrame(texts, "doc_id long, text string"), every=4, shard_windows=5_000)
+    model = likelihood.train_likelihood(spark.createDataFrame(texts, "doc_id long, text string"), shard_words=5_000)
     scored = {r.doc_id: r for r in likelihood.score_likelihood(spark.createDataFrame(texts[:20] + mixed + ODD, "doc_id long, text string"), model).collect()}
     assert all(scored[i].log_likelihood > scored[1000 + i].log_likelihood + 50 for i in range(6, 20))
     assert scored[3].log_likelihood == 0 and scored[5].n_words == 40_000
