@@ -3,7 +3,9 @@
 A small network reads two words on either side of a hidden word and predicts it. Summed log
 probabilities of all words, each hidden in turn, score a text. Words are coded as two digits of
 32 values, so that predicting one of 1,024 classes takes two small softmaxes: frequent words
-have a class each, and the rest share classes by hash.
+have a class each, and the rest share classes by hash. Within a shared class, a word's
+probability is its share of the class in the corpus, and words that the corpus lacks have the
+share of a word seen once. So every word is predicted, however many different ones there are.
 
 Training is distributed and sees every word of every text once. Passages are dealt to shards,
 and the shards to a few rounds. In a round each of its shards trains the current network on all
@@ -28,6 +30,8 @@ AROUND = (-2, -1, 1, 2)
 REACH = max(AROUND)
 #: Where the weights of each place around a word begin.
 PLACES = np.arange(len(AROUND)) * (CLASSES + 1)
+#: So many words are looked up with the network at hand, and rarer ones in a join.
+LISTED = 1_000_000
 #: Longer texts are dealt to the shards in passages of so many words.
 PASSAGE = 2048
 SHAPES = {
@@ -98,12 +102,23 @@ def train(net: dict[str, np.ndarray], windows: np.ndarray, target: np.ndarray, r
     return net
 
 
-def classes_of(words: np.ndarray, vocabulary: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-    shared = OWN_CLASS + (mix(words) % U(CLASSES - OWN_CLASS)).astype(np.int64)
+def shared_class(words: np.ndarray) -> np.ndarray:
+    return (mix(words) % U(CLASSES - OWN_CLASS)).astype(np.int64)
+
+
+def find(words: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word is in a sorted vocabulary, and whether it is there at all."""
     if not len(vocabulary):
-        return shared
+        return np.zeros(len(words), np.int64), np.zeros(len(words), bool)
     at = np.minimum(np.searchsorted(vocabulary, words), len(vocabulary) - 1)
-    return np.where(vocabulary[at] == words, ranks[at], shared)
+    return at, vocabulary[at] == words
+
+
+def classes_of(words: np.ndarray, vocabulary: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    at, known = find(words, vocabulary)
+    classes = OWN_CLASS + shared_class(words)
+    classes[known] = ranks[at[known]]
+    return classes
 
 
 def windows_of(classes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -143,8 +158,31 @@ def count_words(batches):
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["word", "n"])
 
 
+def add_classes(batches):
+    for batch in batches:
+        total = np.bincount(shared_class(batch.column(0).to_numpy().view(U)), batch.column(1).to_numpy(), CLASSES - OWN_CLASS)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total.astype(np.int64))], ["class", "n"])
+
+
+def count_shares(words: DataFrame, vocabulary: np.ndarray):
+    """For words that share classes: the most frequent with their counts, the other repeated ones, and class sizes.
+
+    Each class has room for one more word, which stands for all that the corpus lacks.
+    """
+    own = words.sparkSession.createDataFrame(pa.table({"word": pa.array(vocabulary.view(np.int64))}))
+    rest = materialize(words.join(F.broadcast(own), "word", "left_anti"), "shared")
+    sizes = np.ones(CLASSES - OWN_CLASS)
+    for row in rest.mapInArrow(add_classes, "class long, n long").groupBy("class").agg(F.sum("n").alias("n")).collect():
+        sizes[row["class"]] += row.n
+    repeated = rest.where("n > 1")
+    listed = repeated.orderBy(F.desc("n"), "word").limit(LISTED).toArrow()
+    found, counts = listed.column("word").to_numpy().view(U), listed.column("n").to_numpy()
+    order = np.argsort(found)
+    return found[order], counts[order], sizes, repeated if len(counts) == LISTED else None
+
+
 def train_likelihood(documents: DataFrame, shard_words: int = 500_000, rounds: int = 3):
-    """Vocabulary, ranks and network, from every word of the corpus.
+    """Vocabulary, ranks, network and the shares of rarer words, from every word of the corpus.
 
     Reruns on the same files agree up to the order in which sums are taken.
     """
@@ -185,7 +223,7 @@ def train_likelihood(documents: DataFrame, shard_words: int = 500_000, rounds: i
         results = results.withColumn("part", F.spark_partition_id() % 64).groupBy("name", "part").applyInArrow(add_networks, form)
         for row in results.groupBy("name").applyInArrow(add_networks, form).toLocalIterator():
             net = {**net, row.name: (np.array(row.weights) / row.n).reshape(SHAPES[row.name]).astype(np.float32)}
-    return vocabulary, ranks, net
+    return vocabulary, ranks, net, count_shares(words, vocabulary)
 
 
 def add_networks(table: pa.Table) -> pa.Table:
@@ -201,17 +239,37 @@ def score_likelihood(documents: DataFrame, model) -> DataFrame:
 
     Null and empty texts have no words and the sum 0. Other columns are ignored.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    vocabulary, ranks, net, (listed, counts, sizes, rarer) = model
+    shared, joined = documents.sparkSession.sparkContext.broadcast((vocabulary, ranks, net, listed, np.log(counts), np.log(sizes))), rarer is not None
 
     def run(batches):
-        vocabulary, ranks, net = shared.value
+        vocabulary, ranks, net, listed, logs_of, size_logs = shared.value
         for batch in batches:
             for part, data, offsets in slices(batch, "text"):
                 found, bounds = word_hashes(data, offsets)
                 classes = classes_of(found, vocabulary, ranks)
                 around = windows_of(classes, bounds)
-                logs = [log_likelihood(net, around[i : i + 4096], classes[i : i + 4096]) for i in range(0, len(found), 4096)]
-                total = np.concatenate([[0.0], np.cumsum(np.concatenate(logs))]) if logs else np.zeros(1)
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(np.diff(bounds).astype(np.int64)), pa.array(total[bounds[1:]] - total[bounds[:-1]])], ["doc_id", "n_words", "log_likelihood"])
-
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, n_words long, log_likelihood double")
+                logs = np.zeros(len(found))
+                for i in range(0, len(found), 4096):
+                    logs[i : i + 4096] = log_likelihood(net, around[i : i + 4096], classes[i : i + 4096])
+                rare = np.flatnonzero(classes >= OWN_CLASS)
+                at, known = find(found[rare], listed)
+                logs[rare] -= size_logs[classes[rare] - OWN_CLASS]
+                logs[rare[known]] += logs_of[at[known]]
+                total = np.concatenate([[0.0], np.cumsum(logs)])
+                left = rare[~known] if joined else rare[:0]
+                unlisted = pa.ListArray.from_arrays(pa.array(np.searchsorted(left, bounds), pa.int32()), pa.array(found[left].view(np.int64)))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array(np.diff(bounds).astype(np.int64)), pa.array(total[bounds[1:]] - total[bounds[:-1]]), unlisted],
+                    ["doc_id", "n_words", "log_likelihood", "unlisted"],
+                )
+
+    form = "doc_id long, n_words long, log_likelihood double, unlisted array<long>"
+    scored = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, form)
+    if not joined:
+        return scored.drop("unlisted")
+    scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
+    words = scored.select("row", F.explode("unlisted").alias("word")).groupBy("row", "word").agg(F.count("*").alias("times"))
+    more = words.join(rarer, "word").groupBy("row").agg(F.sum(F.col("times") * F.log("n")).alias("more"))
+    whole = F.col("log_likelihood") + F.coalesce("more", F.lit(0.0))
+    return scored.join(more, "row", "left").select("doc_id", "n_words", whole.alias("log_likelihood"))

@@ -3,13 +3,20 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from salestream.llm import likelihood, outliers, queries, rules, toxicity
+from salestream.llm.hashing import word_hashes
 
 ODD = [(1, None), (2, ""), (3, " \n\t"), (4, "word"), (4, "word"), (5, "long " * 40_000)]
 
 
+def hashes(text):
+    data = np.frombuffer(text.encode(), np.uint8)
+    return word_hashes(data, np.array([0, len(data)]))[0]
+
+
 def accuracy(rows, labels, name):
     known = {r.doc_id: r[name] for r in labels.collect()}
     held = [(r.predicted, known[r.doc_id]) for r in rows if r.held_out and known.get(r.doc_id) is not None]
@@ -60,6 +67,26 @@ def test_no_word_pair_is_left_out_of_training(spark):
     assert all(scored[i] > scored[100 + i] + 2 for i in range(20))
 
 
+@pytest.mark.parametrize("listed", [1_000_000, 500, 0])
+def test_rare_and_unknown_words_cost_more_than_common_ones(spark, monkeypatch, listed):
+    monkeypatch.setattr(likelihood, "LISTED", listed)
+    words = [f"w{i}" for i in range(3_000) for _ in range(1 + 6_000 // (i + 1))]
+    random.Random(2).shuffle(words)
+    texts = spark.createDataFrame([(i, " ".join(words[i::100])) for i in range(100)], "doc_id long, text string")
+    model = likelihood.train_likelihood(texts)
+    by_class = {}
+    for i in range(800, 3_000):
+        by_class.setdefault(int(likelihood.classes_of(hashes(f"w{i}"), *model[:2])[0]), []).append(i)
+    several = [v for k, v in by_class.items() if k >= likelihood.OWN_CLASS and 6_000 // (v[0] + 1) > 6_000 // (v[-1] + 1)]
+    rows = [(2 * k + j, f"w{v[-j]}") for k, v in enumerate(several) for j in (0, 1)] + [(-1, "w1500 w1500")] * 2
+    scored = {r.doc_id: r.log_likelihood for r in likelihood.score_likelihood(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()}
+    for k, v in enumerate(several):
+        gap = np.log((1 + 6_000 // (v[0] + 1)) / (1 + 6_000 // (v[-1] + 1)))
+        assert scored[2 * k] - scored[2 * k + 1] == pytest.approx(gap)
+    unknown = spark.createDataFrame([(1, "never seen before")], "doc_id long, text string")
+    assert len(several) > 50 and likelihood.score_likelihood(unknown, model).first().log_likelihood < 3 * -8
+
+
 def test_likelihood_prefers_the_language_it_learned(spark):
     rng = random.Random(5)
     follow = {f"w{i}": [f"w{(i * 7 + k) % 40}" for k in range(2)] for i in range(40)}
