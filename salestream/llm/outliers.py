@@ -16,7 +16,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salestream.llm.tables import materialize
+from salestream.llm.tables import materialize, small
 from salestream.llm.text import with_statistics
 
 #: Texts of a group that the estimate may rest on: the most concentrated three quarters.
@@ -25,6 +25,8 @@ CORE_SHARE = 0.75
 LEAST_SPREAD = 0.05
 #: Pseudo-counts that keep the ratios of short texts near the middle.
 PRIOR_WORDS, PRIOR_CHARS, PRIOR_LINES = 20, 100, 5
+#: Estimates of up to so many groups are sent to all tasks, so that no group's rows have to meet in one.
+BROADCAST_GROUPS = 100_000
 
 
 def quality_vector() -> list[Column]:
@@ -82,20 +84,20 @@ def moments(df: DataFrame, d: int) -> DataFrame:
     return inverse_factor(cov, sums)
 
 
-def first_estimates(rows: DataFrame, d: int) -> DataFrame:
+def first_estimates(rows: DataFrame, d: int, groups: int) -> DataFrame:
     """Two starts per group: medians with absolute deviations, and the same with joint signs.
 
     The second takes its correlations from values squashed by ``tanh``, which bounds what
     any outlier adds.
     """
     middle = rows.groupBy("grp").agg(F.array(*[F.percentile_approx(F.col("x")[i], 0.5) for i in range(d)]).alias("centre"))
-    near = rows.join(middle, "grp")
+    near = rows.join(small(middle, groups, BROADCAST_GROUPS), "grp")
     gap = lambda i: F.col("x")[i] - F.col("centre")[i]
     width = near.groupBy("grp", "centre").agg(
         F.array(*[1.4826 * F.percentile_approx(F.abs(gap(i)), 0.5) + LEAST_SPREAD for i in range(d)]).alias("width")
     )
     squashed = lambda i: F.tanh(gap(i) / F.col("width")[i])
-    joint = rows.join(width, "grp").groupBy("grp", "centre", "width").agg(
+    joint = rows.join(small(width, groups, BROADCAST_GROUPS), "grp").groupBy("grp", "centre", "width").agg(
         *[F.avg(squashed(i) * squashed(j)).alias(f"r{i}{j}") for i in range(d) for j in range(i + 1)]
     )
     own = lambda i: F.col(f"r{i}{i}") + 1e-3
@@ -108,13 +110,15 @@ def first_estimates(rows: DataFrame, d: int) -> DataFrame:
     return inverse_factor([[cell(i, j) for j in range(i + 1)] for i in range(d)], joint)
 
 
-def group_of(counted: DataFrame, groups: list[str], least: int) -> Column:
+def group_names(groups: list[str]) -> list[Column]:
+    """Names of a row's groups, from that of all rows to the one with equal values in all columns."""
+    values = [F.col(c).cast("string").alias(f"c{i}") for i, c in enumerate(groups)]
+    return [F.lit("all"), *(F.concat(F.lit(str(k)), F.to_json(F.struct(*values[:k]))) for k in range(1, len(groups) + 1))]
+
+
+def group_of(groups: list[str], least: int) -> Column:
     """Name the group that judges a row: all columns, or fewer of them where rows are too few."""
-    name = F.lit("all")
-    for k in range(1, len(groups) + 1):
-        key = F.to_json(F.struct(*[F.col(c).cast("string").alias(f"c{i}") for i, c in enumerate(groups[:k])]))
-        name = F.when(F.col(f"_n{k}") >= least, key).otherwise(name)
-    return name
+    return reduce(lambda wider, k: F.when(F.col(f"_n{k[0]}") >= least, k[1]).otherwise(wider), list(enumerate(group_names(groups)))[1:], F.lit("all"))
 
 
 def robust_outliers(
@@ -125,7 +129,8 @@ def robust_outliers(
 
     ``rows`` should be a narrow, stored table, since it is read several times. Groups are the
     combinations of ``groups``; null is a value like any other. A group with fewer than
-    ``least`` rows is judged with the next wider one (its first column alone, then all rows).
+    ``least`` rows is judged by the next wider one (its first column alone, then all rows),
+    whose estimate rests on all of its rows, also those that smaller groups judge.
     Only ``usable`` rows shape the estimates; all rows are judged. Distances are scaled so
     that a group's median is that of a chi-square variable, and rows beyond the quantile
     ``probability`` are outliers. An empty table stays empty. Existing columns named
@@ -138,19 +143,23 @@ def robust_outliers(
         part = sizes.groupBy(*[F.col(c).alias(f"_g{i}") for i, c in enumerate(groups[:k])]).agg(F.sum("_n").alias(f"_n{k}"))
         rows = rows.join(part, reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_g{i}")) for i, c in enumerate(groups[:k])]), "left")
         rows = rows.drop(*[f"_g{i}" for i in range(k)])
-    rows = rows.withColumn("grp", group_of(rows, groups, least)).withColumn("x", F.array(*vector)).drop(*[f"_n{k}" for k in range(1, len(groups) + 1)])
+    rows = rows.withColumn("grp", group_of(groups, least)).withColumn("x", F.array(*vector)).drop(*[f"_n{k}" for k in range(1, len(groups) + 1)])
     rows = materialize(rows, "vectors")
-    core = rows.where(usable).select("grp", "x")
-    estimate = materialize(first_estimates(core, d), "estimate")
+    judges = materialize(rows.select("grp").distinct(), "judges")
+    n_groups = judges.count()
+    near = lambda table: small(table, n_groups, BROADCAST_GROUPS)
+    core = rows.where(usable).select(F.explode(F.array(*group_names(groups))).alias("grp"), "x")
+    core = materialize(core.join(near(judges), "grp", "left_semi"), "core")
+    estimate = materialize(first_estimates(core, d, n_groups), "estimate")
     for _ in range(steps):
-        judged = core.join(estimate, "grp").select("grp", "start", "x", squared_distance(d).alias("distance"))
+        judged = core.join(near(estimate), "grp").select("grp", "start", "x", squared_distance(d).alias("distance"))
         reach = judged.groupBy("grp", "start").agg(F.percentile_approx("distance", CORE_SHARE).alias("reach"))
-        closest = judged.join(reach, ["grp", "start"]).where("distance <= reach")
+        closest = judged.join(near(reach), ["grp", "start"]).where("distance <= reach")
         estimate = materialize(moments(closest, d), "estimate")
     best = estimate.groupBy("grp").agg(F.min_by(F.struct("centre", "inverse"), F.struct("spread", "start")).alias("best")).select("grp", "best.*")
-    middle = core.join(best, "grp").groupBy("grp").agg(F.percentile_approx(squared_distance(d), 0.5).alias("middle"))
+    middle = core.join(near(best), "grp").groupBy("grp").agg(F.percentile_approx(squared_distance(d), 0.5).alias("middle"))
     scale = F.greatest(F.col("middle") / chi_square_quantile(0.5, d), F.lit(1.0))
-    judged = rows.join(best.join(middle, "grp"), "grp", "left").withColumn("distance", F.coalesce(squared_distance(d) / scale, F.lit(0.0)))
+    judged = rows.join(near(best.join(middle, "grp")), "grp", "left").withColumn("distance", F.coalesce(squared_distance(d) / scale, F.lit(0.0)))
     judged = judged.withColumn("outlier", F.col("distance") > chi_square_quantile(probability, d))
     return judged.drop("x", "grp", "centre", "inverse", "middle")
 

@@ -116,3 +116,14 @@ def test_outliers_on_odd_and_empty_tables(spark):
     documents = spark.createDataFrame([(*r, None, "a", "b") for r in ODD], "doc_id long, text string, lang string, source string, distance string")
     assert not any(r.kept for r in outliers.judge_quality(documents, ["doc_id"], ["lang", "source"]).collect() if r.doc_id != 5)
     assert outliers.judge_quality(documents.limit(0), ["doc_id"], ["lang"]).count() == 0
+
+
+def test_leftover_rows_are_judged_by_their_whole_language(spark):
+    rng = random.Random(4)
+    point = lambda middle: [rng.gauss(middle, 1) for _ in range(2)]
+    rows = [(i, "en", "big", *point(0)) for i in range(400)] + [(1000 + i, "de", None, *point(9)) for i in range(400)]
+    rows += [(1, "en", "rare", 60.0, 60.0), (2, "de", "rare", 60.0, 60.0), (3, "fr", None, 90.0, -90.0), (4, None, "big", 90.0, 90.0)]
+    rows += [(5, "en", None, 60.0, -60.0), (6, "en", "rare", 0.2, 0.1), (7, "de", "rare", 9.2, 8.9)]
+    table = spark.createDataFrame(rows, "id long, lang string, source string, a double, b double")
+    judged = outliers.robust_outliers(table, [F.col("a"), F.col("b")], ["lang", "source"]).where("source = 'rare' or lang is null or lang = 'fr' or source is null and lang = 'en'")
+    assert {r.id: r.outlier for r in judged.collect()} == {1: True, 2: True, 3: True, 4: True, 5: True, 6: False, 7: False}
