@@ -87,7 +87,7 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Groups of documents whose four-word shingles are 85% alike."""
+    """Groups of documents whose four-word shingles are 85% alike, and each document's number of such links."""
     return similar.join_similar(read_table(spark, folder, "documents"), gram=4, percent=85)
 
 

@@ -13,7 +13,10 @@ components, as long as many of them turn out similar. Only sets that this leaves
 compared with each other. A group of thousands of near copies thus costs a few comparisons per
 text, and no link between components is lost.
 
-Before any two sets are compared, sketches of fixed size tell how much they differ at least.
+That leaves out links inside components. To count each text's links, all sets of a component are
+compared with each other, in blocks that any task can take; only counts leave a block.
+
+Before any two sets are compared for a component, sketches of fixed size tell how much they differ at least.
 That settles most pairs that share no more than a passage, without reading their texts.
 """
 
@@ -38,6 +41,8 @@ BROADCAST_ROWS = 500_000
 SKETCH = 1024
 #: Another round of leaders follows one in which at least one comparison in so many found a link.
 WORTHWHILE = 5
+#: Blocks of a component hold about so many sets, or so many shingles if that makes smaller blocks.
+BLOCK_SETS, BLOCK_SHINGLES = 500, 1_000_000
 
 
 def sets_of(batches: Iterator[pa.RecordBatch], gram: int) -> Iterator[tuple[object, np.ndarray]]:
@@ -177,14 +182,19 @@ def about(nodes: DataFrame, name: str) -> DataFrame:
     return nodes.select(F.col("node").alias(name), F.struct("n_shingles", "sketch").alias(f"{name}_about"))
 
 
+def tokens_of(wanted: DataFrame, documents: DataFrame, nodes: DataFrame, gram: int) -> DataFrame:
+    """The shingles of each wanted set, from one text that has it."""
+    holders = materialize(nodes.join(wanted, "node", "left_semi").select("doc_id"), "holders")
+    texts = documents.join(small(holders, holders.count(), BROADCAST_ROWS), "doc_id", "left_semi")
+    return materialize(texts.mapInArrow(list_tokens(gram), "node long, tokens array<long>").dropDuplicates(["node"]), "tokens")
+
+
 def similar_pairs(pairs: DataFrame, documents: DataFrame, nodes: DataFrame, gram: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b) of sets that are similar enough, by their whole sets."""
     pairs = pairs.join(about(nodes, "a"), "a").join(about(nodes, "b"), "b").where(may_be_similar("a", "b", percent))
     pairs = materialize(pairs.select("a", "b"), "likely")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    holders = materialize(nodes.join(wanted, "node", "left_semi").select("doc_id"), "holders")
-    texts = documents.join(small(holders, holders.count(), BROADCAST_ROWS), "doc_id", "left_semi")
-    tokens = materialize(texts.mapInArrow(list_tokens(gram), "node long, tokens array<long>").dropDuplicates(["node"]), "tokens")
+    tokens = tokens_of(wanted, documents, nodes, gram)
     side = lambda name: tokens.select(F.col("node").alias(name), F.col("tokens").alias(f"{name}_tokens"))
     both = pairs.join(side("a"), "a").join(side("b"), "b")
     both = both.withColumn("common", F.size(F.array_intersect("a_tokens", "b_tokens")))
@@ -225,18 +235,69 @@ def open_pairs(rows: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     return distinct_pairs(others.join(side("b"), "entry").where((F.col("a_root") != F.col("b_root")) & may_be_similar("a", "b", percent)))
 
 
-def join_similar(documents: DataFrame, gram: int = 5, percent: int = 80) -> DataFrame:
+def shared_shingles(tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """How many shingles each two sets share, a few thousand different shingles at a time."""
+    values, column = np.unique(tokens, return_inverse=True)
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], np.repeat(np.arange(len(sizes)), sizes)[order]
+    common = np.zeros((len(sizes), len(sizes)), np.float32)
+    for first in range(0, len(values), 4096):
+        low, high = np.searchsorted(column, [first, first + 4096])
+        has = np.zeros((len(sizes), min(4096, len(values) - first)), np.float32)
+        has[owner[low:high], column[low:high] - first] = 1
+        common += has @ has.T
+    return common.astype(np.int64)
+
+
+def count_in_blocks(percent: int):
+    """The links of each set with the sets of the other block, or of its own if both are the same."""
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by("root")
+        root, copies, block = (table.column(c).to_numpy() for c in ("root", "copies", "block"))
+        same = table.column("low")[0] == table.column("high")[0]
+        lists = table.column("tokens").combine_chunks()
+        sizes, tokens = lists.value_lengths().to_numpy().astype(np.int64), lists.flatten().to_numpy()
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        edges = np.concatenate([[0], np.flatnonzero(root[1:] != root[:-1]) + 1, [len(root)]])
+        found = np.zeros(len(root), np.int64)
+        for a, b in zip(edges[:-1], edges[1:]):
+            common = shared_shingles(tokens[ends[a] : ends[b]], sizes[a:b])
+            linked = 100 * common >= percent * (sizes[a:b, None] + sizes[None, a:b] - common)
+            linked &= ~np.eye(b - a, dtype=bool) if same else block[a:b, None] != block[None, a:b]
+            found[a:b] = linked @ copies[a:b]
+        return pa.table({"node": table.column("node"), "links": found})
+    return run
+
+
+def count_links(roots: DataFrame, documents: DataFrame, nodes: DataFrame, gram: int, percent: int) -> DataFrame:
+    """(node, links): how many texts with another set are similar to each set of a component."""
+    roots = roots.unionByName(roots.select(F.col("root").alias("node"), "root")).distinct()
+    members = materialize(roots.join(nodes.select("node", "copies", "n_shingles"), "node"), "linked")
+    needed = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES))
+    blocks = members.groupBy("root").agg(needed.cast("long").alias("blocks"))
+    # Small components share a task's call; each large one has calls of its own.
+    pack = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("root"), F.lit(1 + members.count() // BLOCK_SETS))).otherwise(F.col("root"))
+    rows = members.join(blocks, "root").join(tokens_of(members.select("node"), documents, nodes, gram), "node")
+    rows = rows.withColumns({"pack": pack, "block": F.pmod(F.xxhash64("node"), F.col("blocks"))})
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    rows = rows.select("pack", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "blocks", "root", "node", "copies", "block", "tokens")
+    counted = rows.groupBy("pack", "blocks", "low", "high").applyInArrow(count_in_blocks(percent), "node long, links long")
+    return counted.groupBy("node").agg(F.sum("links").alias("links"))
+
+
+def join_similar(documents: DataFrame, gram: int = 5, percent: int = 80, with_links: bool = True) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
     ``documents`` has an integer ``doc_id`` and ``text``; other columns are ignored. Returns
-    per row doc_id, n_shingles and component_id, the smallest doc_id that links lead to. Words
+    per row doc_id, n_shingles, component_id, the smallest doc_id that links lead to, and, unless
+    ``with_links`` is off, n_links, the number of other rows that are similar enough. Words
     are split at ASCII white space and compared without the case of A to Z. A text of fewer
     than ``gram`` words is one shingle; a text without words, or null, is linked with nothing.
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sets = materialize(documents.mapInArrow(describe_sets(gram), "doc_id long, n_shingles long, node long, sketch array<long>"), "sets")
     nodes = sets.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"), F.count("*").alias("copies")
     )
     nodes = materialize(nodes, "nodes")
     counts = bucket_counts(documents, gram)
@@ -255,7 +316,13 @@ def join_similar(documents: DataFrame, gram: int = 5, percent: int = 80) -> Data
     rest = materialize(open_pairs(index, nodes, percent).join(tried, ["a", "b"], "left_anti"), "pairs")
     links = links.unionByName(similar_pairs(rest, documents, nodes, gram, percent))
 
-    rows = sets.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
-    rows = materialize(rows.select("doc_id", "n_shingles", "root"), "members")
+    roots = components(links)
+    rows = sets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    if with_links:
+        rows = rows.join(nodes.select("node", "copies"), "node", "left")
+        rows = rows.join(count_links(roots, documents, nodes, gram, percent), "node", "left")
+        rows = rows.withColumn("n_links", F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("links", F.lit(0)))
+    counts = ["n_links"] if with_links else []
+    rows = materialize(rows.select("doc_id", "n_shingles", "root", *counts), "members")
     smallest = rows.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return rows.join(smallest, "root", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return rows.join(smallest, "root", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), *counts)

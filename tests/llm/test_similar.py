@@ -3,6 +3,7 @@
 import random
 import re
 
+from salestream.llm import similar
 from salestream.llm.similar import join_similar
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -22,16 +23,17 @@ def all_pairs(texts, gram, percent):
             k = root[k]
         return k
 
-    where = {}
+    where, links = {}, dict.fromkeys(sets, 0)
     for k, s in sets.items():
         for x in s:
             where.setdefault(x, []).append(k)
     for a in sorted(sets):
         for b in {b for x in sets[a] for b in where[x] if b > a}:
-            if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) and find(a) != find(b):
+            if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
+                links[a], links[b] = links[a] + 1, links[b] + 1
                 low, high = sorted((find(a), find(b)))
                 root[high] = low
-    return {(k, len(sets[k]), find(k)) for k in sets}
+    return {(k, len(sets[k]), find(k), links[k]) for k in sets}
 
 
 def test_grown_and_odd_texts(spark):
@@ -54,6 +56,14 @@ def test_grown_and_odd_texts(spark):
         assert {tuple(r) for r in join_similar(documents, gram, percent).collect()} == all_pairs(texts, gram, percent)
 
 
+def test_links_are_counted_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(similar, "BLOCK_SETS", 7)
+    words = [f"w{i}" for i in range(80)]
+    texts = {i: " ".join([*words[: i // 2], f"x{i // 2}", *words[i // 2 + 1 :]][: 80 - i % 3]) for i in range(100)}
+    documents = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {tuple(r) for r in join_similar(documents, 4, 85).collect()} == all_pairs(texts, 4, 85)
+
+
 def test_stored_documents(spark, sf001):
     documents = spark.read.parquet(f"{sf001}/documents.parquet")
     texts = {r.doc_id: r.text for r in documents.collect()}
