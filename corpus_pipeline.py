@@ -25,10 +25,14 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Keep one document of each group of near copies, the one with the smallest id.
 
     Five-word shingles, a similarity of 0.8. Documents without words are no copies of each other.
+    Of rows that share an id one stays; only their texts are shuffled for that.
     """
-    groups = similar.join_similar(docs, gram=5, percent=80)
+    groups = similar.join_similar(docs, gram=5, percent=80, with_links=False)
     copies = groups.where("component_id <> doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    repeated = groups.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    single = kept.join(repeated, "doc_id", "left_anti").select(docs.columns)
+    return single.unionByName(kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"]))
 
 
 def keep_unseen(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
