@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salestream.llm import decontamination, likelihood, mixing, outliers, rules, secrets, sharding, similar, toxicity, warc
+from salestream.llm import decontamination, likelihood, lines, mixing, outliers, rules, secrets, sharding, similar, toxicity, warc
 from salestream.llm.tables import materialize
 from salestream.llm.text import filled, split_words
 from salestream.session import new_work_dir
@@ -120,3 +120,9 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents")
     scored = likelihood.score_likelihood(documents, likelihood.train_likelihood(documents))
     return scored.withColumn("per_word", F.col("log_likelihood") / F.greatest("n_words", F.lit(1)))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines each document loses because others repeat them, and a digest of what stays."""
+    cleaned = lines.drop_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
