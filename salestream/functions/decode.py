@@ -138,6 +138,21 @@ def decode_messages(log: DataFrame, dialect: str, value_column: str = "value") -
     return kinds.select(F.inline(F.array(F.struct(*outputs))))
 
 
+def decode_either(log: DataFrame) -> DataFrame:
+    """Like :func:`decode_messages`, for a log that carries both dialects.
+
+    A message is valid if the camelCase rules accept it, or else the snake_case ones. Only messages
+    that the first rules reject are parsed again. The reason names what both found wrong.
+    """
+    camel = decode_messages(log, "camel")
+    reason = F.col("_camel")[REASON_COLUMN]
+    packed = camel.select(*log.columns, F.struct(*TRANSACTION_COLUMNS, REASON_COLUMN).alias("_camel"))
+    snake = decode_messages(packed.withColumn("_again", F.when(reason.isNotNull(), F.col("value"))), "snake", "_again")
+    either = [F.when(reason.isNull(), F.col("_camel")[c]).otherwise(F.col(c)).alias(c) for c in TRANSACTION_COLUMNS]
+    both = F.when(reason.isNotNull() & F.col(REASON_COLUMN).isNotNull(), F.concat_ws("; ", F.array_distinct(F.array(reason, F.col(REASON_COLUMN)))))
+    return snake.select(*log.columns, *either, both.alias(REASON_COLUMN))
+
+
 def valid_transactions(decoded: DataFrame) -> DataFrame:
     """Valid messages as decoded rows: ``seq`` and the twelve transaction columns."""
     return decoded.filter(F.col(REASON_COLUMN).isNull()).select("seq", *TRANSACTION_COLUMNS)

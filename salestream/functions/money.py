@@ -13,9 +13,10 @@ MONEY = "decimal(38,6)"
 EXACT_BELOW = 1e20
 
 
-def money(amount: Column) -> Column:
-    """An amount as an exact decimal with six places."""
-    return amount.cast(MONEY)
+def split_amount(amount: Column) -> tuple[Column, Column]:
+    """An amount as a decimal if it is below ``EXACT_BELOW``, else as a double; the other part is null."""
+    fits = F.abs(amount) < EXACT_BELOW
+    return F.when(fits, amount.try_cast(MONEY)), F.when(~fits, amount.cast("double"))
 
 
 def sum_parts(amount: Column) -> tuple[Column, Column]:
@@ -23,8 +24,19 @@ def sum_parts(amount: Column) -> tuple[Column, Column]:
 
     The others would overflow a decimal total. A part without amounts is null.
     """
-    fits = F.abs(amount) < EXACT_BELOW
-    return F.sum(F.when(fits, amount.try_cast(MONEY))), F.sum(F.when(~fits, amount.cast("double")))
+    exact, large = split_amount(amount)
+    return F.sum(exact), F.sum(large)
+
+
+def add_parts(one: Column, other: Column) -> Column:
+    """The sum of two partial totals, either of which may be null."""
+    return F.coalesce(one + other, one, other)
+
+
+def exact_difference(one: Column, other: Column) -> Column:
+    """``one`` minus ``other`` at six places, as double; for huge amounts the difference of the doubles."""
+    (exact, _), (less, _) = split_amount(one), split_amount(other)
+    return F.coalesce((exact - less).cast("double"), one.cast("double") - other.cast("double"))
 
 
 def join_parts(exact: Column, large: Column) -> Column:
@@ -36,3 +48,8 @@ def join_parts(exact: Column, large: Column) -> Column:
 def exact_sum(amount: Column) -> Column:
     """Sum of the amounts as exact decimals, returned as double; huge amounts are added as doubles."""
     return join_parts(*sum_parts(amount))
+
+
+def at_six_places(amount: Column) -> Column:
+    """An amount rounded as totals are, as double."""
+    return join_parts(*split_amount(amount))

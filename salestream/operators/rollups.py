@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salestream.functions.dates import calendar_date, month_of, year_of
-from salestream.functions.money import MONEY, exact_sum, join_parts, sum_parts
+from salestream.functions.money import exact_sum, join_parts, sum_parts
 
 
 def bucket_versions(valid: DataFrame) -> DataFrame:
@@ -85,7 +85,13 @@ def net_rollups_from_buckets(buckets: DataFrame) -> dict[str, DataFrame]:
 
 
 def net_rollup_grouping_sets(valid: DataFrame) -> DataFrame:
-    """All three net rollups in one aggregation, tagged by grain.
+    """All three net rollups in one aggregation, tagged by grain."""
+    total = join_parts(F.col("exact"), F.col("large")).alias("total_sales")
+    return net_rollup_parts(valid).select("grain", "transaction_date", "category", "year", "month", total)
+
+
+def net_rollup_parts(valid: DataFrame) -> DataFrame:
+    """The rollups of :func:`net_rollup_grouping_sets` with both parts of each total, ``exact`` and ``large``.
 
     The day-category partial sums are computed once; the day and month grains
     are grouping sets over them, so the message data is aggregated in one pass.
@@ -104,7 +110,7 @@ def net_rollup_grouping_sets(valid: DataFrame) -> DataFrame:
         "category",
         "year",
         "month",
-    ).agg(join_parts(F.sum("exact"), F.sum("large")).alias("total_sales"), F.grouping_id().alias("_gid"))
+    ).agg(F.sum("exact").alias("exact"), F.sum("large").alias("large"), F.grouping_id().alias("_gid"))
     # grouping_id bits follow (transaction_date, category, year, month); a set bit marks an unused column.
     grain = (
         F.when(F.col("_gid") == 3, F.lit("day_category"))
@@ -117,7 +123,8 @@ def net_rollup_grouping_sets(valid: DataFrame) -> DataFrame:
         F.when(F.col("_gid") == 3, F.col("category")).alias("category"),
         F.when(F.col("_gid") == 12, F.col("year")).alias("year"),
         F.when(F.col("_gid") == 12, F.col("month")).alias("month"),
-        "total_sales",
+        "exact",
+        "large",
     )
 
 
@@ -135,6 +142,6 @@ def apply_deltas(totals: DataFrame, deltas: DataFrame, keys: list[str], total: s
     A stored key without deltas keeps its value; a key with deltas that cancel
     stays at the stored value; a new key starts from zero.
     """
-    stored = totals.select(*keys, F.col(total).cast(MONEY).alias("_amount"))
-    changes = deltas.select(*keys, F.col(amount).cast(MONEY).alias("_amount"))
-    return stored.unionByName(changes).groupBy(*keys).agg(F.sum("_amount").cast("double").alias(total))
+    stored = totals.select(*keys, F.col(total).cast("double").alias("_amount"))
+    changes = deltas.select(*keys, F.col(amount).cast("double").alias("_amount"))
+    return stored.unionByName(changes).groupBy(*keys).agg(exact_sum(F.col("_amount")).alias(total))

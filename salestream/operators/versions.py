@@ -24,6 +24,9 @@ ORDER = "seq"
 # is processed as this many independent pieces, and the window that links the
 # pieces sees at most two rows per piece.
 DEFAULT_SPANS = 4096
+# A long log is cut into more ranges. As no two messages share a seq, a range of
+# this width holds at most as many of them, even if one id sends them all in a burst.
+WIDEST_SPAN = 1_000_000
 
 
 def latest_versions(rows: DataFrame, key: str = KEY, order: str = ORDER) -> DataFrame:
@@ -41,7 +44,7 @@ def seq_span_width(rows: DataFrame, spans: int = DEFAULT_SPANS, order: str = ORD
     bounds = rows.agg(F.min(order).alias("lo"), F.max(order).alias("hi")).first()
     if bounds is None or bounds.lo is None:
         return 1
-    return max(1, -(-(int(bounds.hi) - int(bounds.lo) + 1) // spans))
+    return min(WIDEST_SPAN, max(1, -(-(int(bounds.hi) - int(bounds.lo) + 1) // spans)))
 
 
 def previous_versions(

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salestream.functions.dates import calendar_date, month_of, year_of
-from salestream.functions.money import MONEY
+from salestream.functions.dates import calendar_date
+from salestream.functions.money import join_parts, sum_parts
 from salestream.operators import rollups
 from salestream.operators.contributions import event_date_contributions as contributions_of
 from salestream.operators.upserts import upsert_replace as replace_rows
@@ -166,39 +166,21 @@ def upsert_additive(spark: SparkSession, base_dir: str, out_dir: str | None = No
 
 
 def ledger_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each net rollup's total against the current ledger total, per grain.
+    """Each net rollup's total against the total of the current ledger, per grain.
 
-    One pass: the per-bucket amounts feed grouping sets for the three grains
-    and one empty grouping set for the sum of current versions.
+    The rollups are those that :func:`net_rollup_grouping_sets` reports; the ledger is summed on its
+    own, from the latest version of every transaction. An empty log has three rows of zeros.
     """
-    buckets = rollups.bucket_versions(valid_log(spark, base_dir, "camel"))
-    current = F.when(F.col("is_current"), F.col("total_amount").cast(MONEY))
-    amounts = buckets.select(
-        "transaction_date",
-        "category",
-        year_of(F.col("transaction_date")).alias("year"),
-        month_of(F.col("transaction_date")).alias("month"),
-        F.coalesce(current, F.lit(0).cast(MONEY)).alias("amount"),
-        current.alias("current"),
-    )
-    sets = amounts.groupingSets(
-        [["transaction_date", "category"], ["transaction_date"], ["year", "month"], []],
-        "transaction_date", "category", "year", "month",
-    ).agg(F.sum("amount").alias("total"), F.sum("current").alias("current"), F.grouping_id().alias("_gid"))
-    # grouping_id bits follow (transaction_date, category, year, month); a set bit marks an unused column.
-    grain = (
-        F.when(F.col("_gid") == 3, F.lit("day_category"))
-        .when(F.col("_gid") == 7, F.lit("day"))
-        .when(F.col("_gid") == 12, F.lit("month"))
-        .otherwise(F.lit("ledger"))
-    )
-    per_grain = sets.groupBy(grain.alias("grain")).agg(F.sum("total").alias("rollup_total"), F.sum("current").alias("_ledger"))
-    everything = Window.partitionBy()
-    ledger_total = F.max(F.when(F.col("grain") == "ledger", F.col("_ledger"))).over(everything)
-    totals = per_grain.withColumn("ledger_total", F.coalesce(ledger_total, F.lit(0).cast(MONEY))).filter(F.col("grain") != "ledger")
-    return totals.select(
+    valid = valid_log(spark, base_dir, "camel")
+    rollup = rollups.net_rollup_parts(valid).groupBy("grain").agg(F.sum("exact").alias("exact"), F.sum("large").alias("large"))
+    exact, large = sum_parts(F.col("total_amount"))
+    current = latest_versions(valid.select("seq", "transaction_id", "total_amount")).agg(exact.alias("_exact"), large.alias("_large"))
+    grain = F.explode(F.array(F.lit("day_category"), F.lit("day"), F.lit("month"))).alias("grain")
+    both = current.select("*", grain).join(rollup, "grain", "left")
+    filled = {c: F.coalesce(c, F.lit(0)) for c in ("exact", "_exact", "large", "_large")}
+    return both.select(
         "grain",
-        F.coalesce(F.col("rollup_total"), F.lit(0).cast(MONEY)).cast("double").alias("rollup_total"),
-        F.col("ledger_total").cast("double").alias("ledger_total"),
-        (F.coalesce(F.col("rollup_total"), F.lit(0).cast(MONEY)) - F.col("ledger_total")).cast("double").alias("difference"),
+        F.coalesce(join_parts(F.col("exact"), F.col("large")), F.lit(0.0)).alias("rollup_total"),
+        F.coalesce(join_parts(F.col("_exact"), F.col("_large")), F.lit(0.0)).alias("ledger_total"),
+        ((filled["exact"] - filled["_exact"]).cast("double") + filled["large"] - filled["_large"]).alias("difference"),
     )

@@ -80,3 +80,15 @@ LOG_SCHEMA = T.StructType(
         T.StructField("ingest_ts", T.TimestampType()),
     ]
 )
+
+# Messages that broke the record contract, with the rule they broke.
+QUARANTINE_SCHEMA = T.StructType(
+    [
+        T.StructField("source", T.StringType()),
+        T.StructField("seq", T.LongType()),
+        T.StructField("msg_key", T.StringType()),
+        T.StructField("value", T.StringType()),
+        T.StructField("ingest_ts", T.TimestampType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)

@@ -122,18 +122,6 @@ LEDGER_TABLES: dict[str, T.StructType] = {
     ),
 }
 
-QUARANTINE_SCHEMA = T.StructType(
-    [
-        T.StructField("source", T.StringType()),
-        T.StructField("seq", T.LongType()),
-        T.StructField("msg_key", T.StringType()),
-        T.StructField("value", T.StringType()),
-        T.StructField("ingest_ts", T.TimestampType()),
-        T.StructField("reason", T.StringType()),
-    ]
-)
-
-
 def ensure_tables(spark: SparkSession, root: str, tables: dict[str, T.StructType]) -> None:
     """Create each table as an empty first version if it has none; keep existing data."""
     for name, schema in tables.items():

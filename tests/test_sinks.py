@@ -1,14 +1,10 @@
-import datetime
-
 import pytest
 from pyspark.sql import functions as F
 
-import contract_oracle as oracle
 from salestream.functions.decode import decode_messages, valid_transactions
 from salestream.plans import export
 from salestream.sinks import jdbc
 from salestream.sinks.tables import committed_versions, ensure_tables, read_current, write_next, write_version
-from synthetic import CATEGORIES, PAYMENT_METHODS, synthetic_messages, synthetic_transactions
 from salestream.schema import TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
 
 
@@ -54,26 +50,6 @@ def test_search_documents_carry_every_column(spark, sf001, tmp_path):
     assert sorted(tuple(r) for r in again) == sorted(tuple(r) for r in docs)
 
 
-def test_synthetic_generator_domains_and_partitioning(spark):
-    one = synthetic_transactions(spark, 2000, seed=7, partitions=1)
-    many = synthetic_transactions(spark, 2000, seed=7, partitions=13)
-    assert sorted(tuple(r) for r in one.collect()) == sorted(tuple(r) for r in many.collect())
-    rows = one.collect()
-    assert {r.product_category for r in rows} <= set(CATEGORIES)
-    assert {r.payment_method for r in rows} <= set(PAYMENT_METHODS)
-    assert all(10.0 <= r.product_price <= 1000.0 and 1 <= r.product_quantity <= 10 for r in rows)
-    assert all(r.total_amount == r.product_price * r.product_quantity for r in rows)
-    assert len({r.transaction_id for r in rows}) == 2000
-    assert rows[1].transaction_date - rows[0].transaction_date == datetime.timedelta(seconds=5)
-
-
-def test_synthetic_messages_decode_back(spark):
-    messages = synthetic_messages(spark, 500, seed=3)
-    for r in messages.collect():
-        row, reason = oracle.decode(r.value, "camel")
-        assert reason is None and row["transaction_id"] == r.msg_key
-
-
 def test_jdbc_batches_hold_at_most_a_thousand_rows(spark):
     rows = spark.range(0, 25_000).select(F.concat(F.lit("id-"), F.col("id").cast("string")).alias("transaction_id"), F.col("id").alias("v"))
     staged, slots = jdbc.assign_batches(rows, ["transaction_id"], 1000)

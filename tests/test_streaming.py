@@ -4,13 +4,18 @@ import os
 import shutil
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from salestream.functions.encode import camel_message, snake_document
+from salestream.operators import rollups
+from salestream.operators.versions import latest_versions
 from salestream.plans import decoding, export, ledger, running
-from salestream.sinks.tables import committed_versions
+from salestream.plans.common import valid_log
+from salestream.sinks.appended import read_rows
 from salestream.sources.messages import read_log_files
 from salestream.streaming import jobs as streams
-from salestream.streaming import ledger_stream, running_stream
+from salestream.streaming import bridge_stream, ledger_stream, running_stream, strict_stream
 
 
 def _rows(df):
@@ -53,11 +58,9 @@ def test_ledger_stream_with_restart_equals_batch(spark, sf001, camel_files, tmp_
     _release(files, folder, 0, 2)
     log = read_log_files(spark, folder, max_files_per_trigger=1)
     ledger_stream.start_ledger_stream(log, root, checkpoint).awaitTermination()
-    assert ledger_stream.last_commit(spark, root) == 2
     _release(files, folder, 2, len(files))
     log = read_log_files(spark, folder, max_files_per_trigger=1)
     ledger_stream.start_ledger_stream(log, root, checkpoint).awaitTermination()
-    assert ledger_stream.last_commit(spark, root) == len(files)
     assert _rows(ledger_stream.current_rollup(spark, root, "day_category")) == _rows(ledger.net_sales_per_day_category(spark, sf001))
     assert _rows(ledger_stream.current_rollup(spark, root, "day")) == _rows(ledger.net_sales_per_day(spark, sf001))
     assert _rows(ledger_stream.current_rollup(spark, root, "month")) == _rows(ledger.net_sales_per_month(spark, sf001))
@@ -68,21 +71,19 @@ def test_ledger_stream_retried_batch_counts_once(spark, sf001, camel_files, tmp_
     folder, files = camel_files
     root, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
     _release(files, folder, 0, len(files))
-    original = ledger_stream.apply_batch
+    original = ledger_stream.append_batch
     failed = []
 
-    def failing(batch, batch_id, root_dir, documents=None, compact_every=ledger_stream.COMPACT_EVERY):
+    def failing(batch, batch_id, *settings):
+        original(batch, batch_id, *settings)
         if batch_id == 2 and not failed:
             failed.append(batch_id)
-            original(batch, batch_id, root_dir, documents, compact_every)
             raise RuntimeError("simulated loss after the writes of batch 2")
-        original(batch, batch_id, root_dir, documents, compact_every)
 
-    monkeypatch.setattr(ledger_stream, "apply_batch", failing)
+    monkeypatch.setattr(ledger_stream, "append_batch", failing)
     log = read_log_files(spark, folder, max_files_per_trigger=1)
-    query = ledger_stream.start_ledger_stream(log, root, checkpoint)
-    with pytest.raises(Exception):
-        query.awaitTermination()
+    with pytest.raises(Exception, match="simulated loss"):
+        ledger_stream.start_ledger_stream(log, root, checkpoint).awaitTermination()
     log = read_log_files(spark, folder, max_files_per_trigger=1)
     ledger_stream.start_ledger_stream(log, root, checkpoint).awaitTermination()
     assert failed == [2]
@@ -91,18 +92,59 @@ def test_ledger_stream_retried_batch_counts_once(spark, sf001, camel_files, tmp_
     assert _rows(ledger_stream.current_quarantine(spark, root)) == _rows(expected_quarantine)
 
 
-def test_ledger_stream_with_compaction_and_reversed_batches(spark, sf001, camel_files, tmp_path):
+def test_ledger_stream_takes_batches_in_any_order(spark, sf001, camel_files, tmp_path):
     folder, files = camel_files
     root = str(tmp_path / "out")
     _release(list(reversed(files)), folder, 0, len(files))
     log = read_log_files(spark, folder, max_files_per_trigger=1)
-    ledger_stream.start_ledger_stream(log, root, str(tmp_path / "checkpoint"), compact_every=2, buckets=7).awaitTermination()
-    assert committed_versions(spark, root, "ledger_base") == [2, 4]
-    assert ledger_stream.ledger_buckets(spark, root, 99) == 7
+    ledger_stream.start_ledger_stream(log, root, str(tmp_path / "checkpoint")).awaitTermination()
     assert _rows(ledger_stream.current_rollup(spark, root, "day_category")) == _rows(ledger.net_sales_per_day_category(spark, sf001))
     assert _rows(ledger_stream.current_ledger(spark, root)) == _rows(ledger.latest_transactions(spark, sf001))
 
 
+def test_strict_stream_stops_and_goes_on(spark, sf001, camel_files, tmp_path):
+    folder, files = camel_files
+    root = str(tmp_path / "strict")
+    _release(files, folder, 0, len(files))
+    wrong = decoding.quarantine(spark, sf001).where("source = 'camel'")
+    expected = lambda time: wrong.where(F.col("ingest_ts") >= F.lit(f"{time}Z").cast("timestamp")).agg(F.min("seq")).first()[0]
+    valid = valid_log(spark, sf001)
+    before = None
+    for time in ("2025-03-01 00:00:00", "2025-03-01 00:00:00", "2025-08-01 00:00:00", "2026-01-01 00:00:00"):
+        error = strict_stream.run_strict_ledger(read_log_files(spark, folder, max_files_per_trigger=2), root, time)
+        stop = expected(time)
+        assert (error and error.seq) == stop
+        applied = valid if stop is None else valid.where(F.col("seq") < stop)
+        found = _rows(ledger_stream.current_rollup(spark, root, "day_category"))
+        assert found == _rows(rollups.net_sales_per_day_category(applied))
+        assert _rows(ledger_stream.current_ledger(spark, root)) == _rows(latest_versions(applied))
+        before = found
+    assert before == _rows(ledger.net_sales_per_day_category(spark, sf001))
+
+
+def test_topic_of_two_dialects(spark, sf001, tmp_path):
+    """Ten thousand records of one moment, with the same offsets in both partitions; all made up for the test."""
+    moment = F.lit("2025-02-03 04:05:06Z").cast("timestamp")
+    stored = spark.read.parquet(f"{sf001}/ledger_snapshot.parquet").withColumn("transaction_id", F.concat(F.lit("id-"), F.hash("transaction_id") % 900))
+    order = Window.orderBy("transaction_date", "product_id", "customer_id", "copy")
+    numbered = stored.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(5)))).select((F.row_number().over(order) - 1).cast("long").alias("seq"), "*")
+    numbered = numbered.drop("copy").where("seq < 10000")
+    message = {"txn_log": camel_message(), "txn_log_snake": snake_document()}
+    for table, value in message.items():
+        value = F.when(F.col("seq") % 50 == 7, "{}").otherwise(value)
+        numbered.repartition(3).select("seq", F.lit("k").alias("msg_key"), value.alias("value"), moment.alias("ingest_ts")).write.parquet(f"{tmp_path}/{table}.parquet")
+    root = str(tmp_path / "out")
+    found = {r.transaction_id: (r.source_partition, r.source_offset, r.total_amount) for r in streams.topic_ledger_job(spark, str(tmp_path), root).collect()}
+    newest = {}
+    for r in sorted(numbered.where("seq % 50 <> 7").collect()):
+        newest[r.transaction_id] = (1, r.seq, r.total_amount)
+    assert found == newest
+    rejected = ledger_stream.current_quarantine(spark, root).select("seq.source_partition", "seq.source_offset").collect()
+    assert sorted(map(tuple, rejected)) == [(p, o) for p in (0, 1) for o in range(7, 10_000, 50)]
+    day = ledger_stream.current_rollup(spark, root, "day").agg(F.sum("total_sales")).first()[0]
+    assert day == pytest.approx(sum(amount for _, _, amount in newest.values()))
+
+
 def test_quarantine_stream_equals_batch_quarantine(spark, sf001, camel_files, tmp_path):
     folder, files = camel_files
     _release(files, folder, 0, len(files))
@@ -124,17 +166,28 @@ def test_search_documents_stream_equals_export(spark, sf001, camel_files, tmp_pa
     assert got == expected
 
 
+def test_bridge_publishes_every_message_once(spark, sf001, camel_files, tmp_path):
+    folder, files = camel_files
+    for start, stop in ((0, 2), (2, len(files))):
+        _release(files, folder, start, stop)
+        messages = bridge_stream.snake_messages(read_log_files(spark, folder, max_files_per_trigger=1))
+        bridge_stream.start_publish_stream(messages, str(tmp_path / "checkpoint"), str(tmp_path / "messages")).awaitTermination()
+    published = bridge_stream.read_published(spark, str(tmp_path / "messages"))
+    assert _rows(published.drop("msg_key", "value")) == _rows(valid_log(spark, sf001))
+    assert published.where("not equal_null(msg_key, transaction_id)").isEmpty()
+
+
 def test_gross_totals_stream_survives_restart(spark, sf001, snake_files, tmp_path):
     folder, files = snake_files
     root, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
     _release(files, folder, 0, 1)
     log = read_log_files(spark, folder, max_files_per_trigger=1)
     running_stream.start_gross_totals_stream(log, root, checkpoint).awaitTermination()
-    first_dates = {r.category: r.transaction_date for r in running_stream.current_categories(spark, root).collect()}
+    first_dates = {r.category: r.transaction_date for r in running_stream.latest_categories(spark, root).collect()}
     _release(files, folder, 1, len(files))
     log = read_log_files(spark, folder, max_files_per_trigger=1)
     running_stream.start_gross_totals_stream(log, root, checkpoint).awaitTermination()
-    final = running_stream.current_categories(spark, root)
+    final = running_stream.latest_categories(spark, root)
     assert _rows(final) == _rows(running.gross_category_totals(spark, sf001))
     for r in final.collect():
         if r.category in first_dates:
@@ -147,14 +200,33 @@ def test_running_fan_out_stream_equals_batch_job(spark, sf001, snake_files, tmp_
     root = str(tmp_path / "out")
     log = read_log_files(spark, folder, max_files_per_trigger=1)
     running_stream.start_running_job_stream(log, root, str(tmp_path / "checkpoint"), console=False).awaitTermination()
-    assert len(committed_versions(spark, root, "commits")) == len(files)
+    assert read_rows(spark, root, "sales_per_category").select("batch").distinct().count() == len(files)
+    assert _rows(running_stream.current_running_totals(spark, root)) == _rows(running.running_category_sales(spark, sf001))
     assert _rows(running_stream.current_categories(spark, root)) == _rows(running.running_batch_job(spark, sf001, str(tmp_path / "batch")))
-    from salestream.operators.versions import latest_versions
-    from salestream.plans.common import valid_log
-
     assert _rows(running_stream.current_ledger(spark, root)) == _rows(latest_versions(valid_log(spark, sf001, "snake")))
 
 
+def test_running_totals_stream_repeats_a_batch(spark, sf001, snake_files, tmp_path, monkeypatch):
+    folder, files = snake_files
+    root, checkpoint, failed = str(tmp_path / "out"), str(tmp_path / "checkpoint"), []
+    _release(files, folder, 0, len(files))
+    original = running_stream.append_categories
+
+    def failing(sums, batch_id, *settings):
+        original(sums, batch_id, *settings)
+        if batch_id == 1 and not failed:
+            failed.append(batch_id)
+            raise RuntimeError("simulated loss at the end of batch 1")
+
+    monkeypatch.setattr(running_stream, "append_categories", failing)
+    start = lambda: running_stream.start_running_job_stream(read_log_files(spark, folder, max_files_per_trigger=1), root, checkpoint, console=False)
+    with pytest.raises(Exception, match="simulated loss"):
+        start().awaitTermination()
+    start().awaitTermination()
+    assert _rows(running_stream.current_running_totals(spark, root)) == _rows(running.running_category_sales(spark, sf001))
+    assert _rows(running_stream.current_categories(spark, root)) == _rows(running.gross_category_totals(spark, sf001))
+
+
 def test_registered_stream_queries_equal_batch(spark, sf001):
     assert _rows(streams.stream_latest_ledger(spark, sf001)) == _rows(ledger.latest_transactions(spark, sf001))
     assert _rows(streams.stream_net_sales_per_month(spark, sf001)) == _rows(ledger.net_sales_per_month(spark, sf001))
