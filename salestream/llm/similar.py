@@ -39,6 +39,8 @@ BUCKETS, BLOCK = 1 << 20, 1 << 12
 BROADCAST_ROWS = 500_000
 #: Bits of a set's sketch. Longer sketches settle more pairs; the result does not depend on it.
 SKETCH = 1024
+#: Index entries by which two sets notice that they have met before.
+FIRST_ENTRIES = 24
 #: Another round of leaders follows one in which at least one comparison in so many found a link.
 WORTHWHILE = 5
 #: Blocks of a component hold about so many sets, or so many shingles if that makes smaller blocks.
@@ -224,15 +226,21 @@ def open_pairs(rows: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """The pairs of sets in different components that share an entry and may be similar.
 
     In each entry, sets outside its largest component meet all others. Pairs are judged by
-    their sketches as they meet, so that only likely ones leave the join.
+    their sketches as they meet, so that only likely ones leave the join. Two sets can meet in
+    many entries. Each carries its first few, and a pair that has one of them in common does not
+    leave any later entry.
     """
+    first = rows.groupBy("node").agg(F.slice(F.sort_array(F.collect_set("entry")), 1, FIRST_ENTRIES).alias("first"))
+    known = about(nodes, "node").join(first, "node")
     parts = rows.groupBy("entry", "root").agg(F.count("*").alias("n"))
     largest = parts.groupBy("entry").agg(F.max_by("root", F.struct("n", "root")).alias("largest"))
-    side = lambda name: rows.join(about(nodes, "node"), "node").select(
-        "entry", F.col("node").alias(name), F.col("root").alias(f"{name}_root"), F.col("node_about").alias(f"{name}_about")
+    side = lambda name: rows.join(known, "node").select(
+        "entry", F.col("node").alias(name), *(F.col(c).alias(f"{name}_{c.removeprefix('node_')}") for c in ("root", "node_about", "first"))
     )
     others = side("a").join(largest, "entry").where("a_root <> largest").drop("largest")
-    return distinct_pairs(others.join(side("b"), "entry").where((F.col("a_root") != F.col("b_root")) & may_be_similar("a", "b", percent)))
+    met = F.array_min(F.array_intersect("a_first", "b_first")) < F.col("entry")
+    new = (F.col("a_root") != F.col("b_root")) & may_be_similar("a", "b", percent) & ~F.coalesce(met, F.lit(False))
+    return distinct_pairs(others.join(side("b"), "entry").where(new))
 
 
 def shared_shingles(tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
