@@ -44,24 +44,24 @@ def gram_hash(words: Column, start: Column, length: int) -> Column:
     return reduce(mix, range(1, length), F.get(words, start))
 
 
-def grams(df: DataFrame, keep: list[str], winnowed: bool) -> DataFrame:
-    """The grams of texts of ten or more words: ``keep``, ``gram``, ``at`` (its first word) and ``near``.
+def grams(df: DataFrame, keep: list[str]) -> DataFrame:
+    """The fingerprints of texts of ten or more words: ``keep``, ``gram``, ``at`` (its first word) and ``near``.
 
+    Of six grams in a row the one with the lowest rank is kept, the first such among equals.
     ``near`` holds the words that a span of ten around the gram can cover, and ``before`` how
-    many of them precede it. ``winnowed`` keeps those grams alone that are the smallest, and
-    the first such, in a window of six.
+    many of them precede it.
     """
-    words, at = F.col("words"), F.col("at")
-    count = F.size("words")
-    df = df.where(count >= SPAN).select(*keep, "words", F.explode(F.sequence(F.lit(0), count - GRAM)).alias("at"))
-    df = df.withColumn("gram", gram_hash(words, at, GRAM))
-    if winnowed:
-        exists = lambda k: (at + k >= 0) & (at + k <= count - GRAM)
-        lower = lambda k: exists(k) & ((gram_hash(words, at + k, GRAM) < F.col("gram")) if k > 0 else (gram_hash(words, at + k, GRAM) <= F.col("gram")))
-        free = lambda steps: reduce(lambda n, k: F.when(~exists(k) | lower(k), abs(k) - 1).otherwise(n), reversed(steps), F.lit(WINDOW - 1))
-        df = df.where(free([-k for k in range(1, WINDOW)]) + free(list(range(1, WINDOW))) >= WINDOW - 1)
+    words, at, count = F.col("words"), F.col("at"), F.size("words")
+    # A rank is the upper half of the gram's hash, with the gram's place below it.
+    rank = lambda i: gram_hash(words, i, GRAM).bitwiseAND(F.lit(-1 << 32)).bitwiseOR(i.cast("long"))
+    df = df.where(count >= SPAN).withColumn("_ranks", F.transform(F.sequence(F.lit(0), count - GRAM), rank))
+    lowest = lambda i: F.least(*(F.get("_ranks", i + k) for k in range(WINDOW)))
+    kept = F.array_distinct(F.transform(F.sequence(F.lit(0), F.size("_ranks") - WINDOW), lowest))
+    df = df.select(*keep, "words", F.explode(kept).alias("_rank"))
+    df = df.withColumn("at", F.col("_rank").bitwiseAND(F.lit((1 << 32) - 1)).cast("int"))
     first = F.greatest(at - (WINDOW - 1), F.lit(0))
-    return df.select(*keep, "gram", "at", (at - first).alias("before"), F.slice("words", first + 1, at - first + SPAN).alias("near"))
+    near = F.slice("words", first + 1, at - first + SPAN)
+    return df.select(*keep, gram_hash(words, at, GRAM).alias("gram"), "at", (at - first).alias("before"), near.alias("near"))
 
 
 def equal_run(a: str, b: str) -> tuple[Column, Column]:
@@ -77,16 +77,11 @@ def equal_run(a: str, b: str) -> tuple[Column, Column]:
 
 
 def long_spans(documents: DataFrame, items: DataFrame) -> DataFrame:
-    """Shared spans of ten or more words: (row, start, length, item).
-
-    A benchmark whose fingerprints fit the broadcast bound meets every gram of a document as
-    it is read. Beyond the bound both sides are shuffled, and documents are winnowed first,
-    which leaves two grams in seven. The spans found are the same.
-    """
-    prints = grams(items, ["item"], winnowed=True).groupBy("gram", "before", "near").agg(F.collect_set("item").alias("items"))
+    """Shared spans of ten or more words: (row, start, length, item)."""
+    prints = grams(items, ["item"]).groupBy("gram", "before", "near").agg(F.collect_set("item").alias("items"))
     prints = materialize(prints, "fingerprints")
     count = prints.count()
-    ours = grams(documents, ["row"], winnowed=count > BROADCAST_ROWS).alias("d")
+    ours = grams(documents, ["row"]).alias("d")
     hits = ours.join(small(prints, count, BROADCAST_ROWS).alias("b"), F.col("d.gram") == F.col("b.gram"))
     hits = hits.select("row", "at", F.struct("d.before", "d.near").alias("d"), F.struct("b.before", "b.near").alias("b"), "items").repartition("row")
     back, ahead = equal_run("d", "b")
@@ -120,7 +115,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, identity: lis
     equal in ``identity`` and text count once. Null and empty texts share nothing.
     """
     row = F.struct(*[F.col(c) for c in identity])
-    documents = hashed_words(documents.select(row.alias("row"), F.col(text).alias("text")))
+    # Stored, so that each text is split and hashed once for all that follows.
+    documents = materialize(hashed_words(documents.select(row.alias("row"), F.col(text).alias("text"))), "hashed_words")
     items = materialize(hashed_words(benchmark.select(F.col("item_id").cast("string").alias("item"), "text")), "items")
     spans = long_spans(documents, items).unionByName(short_items(documents, items))
     found = spans.groupBy("row").agg(
