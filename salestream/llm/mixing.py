@@ -12,11 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salestream.llm.tables import materialize
+from salestream.llm.tables import materialize, small
 from salestream.llm.text import SYMBOLS, count_chars, filled
 
 #: Ranges of the key per source; one of them is sorted by one task.
 RANGES = 4096
+#: So many sources are met where the rows lie; with more of them, rows are shuffled by source.
+BROADCAST_SOURCES = 200_000
 
 
 def quality_weight(text: Column) -> Column:
@@ -101,11 +103,12 @@ def mix_sources(
     key = exponential_key([F.col(c) for c in identity], quality, seed)
     rows = rows.withColumns({"_size": size.cast("long"), "_key": key})
     slim = materialize(rows.select(F.col(source).alias("source"), F.col("_size").alias("size"), F.col("_key").alias("key")), "sizes")
-    plan = plan_mix(slim, weights, most).withColumnRenamed("source", "_source")
+    plan = materialize(plan_mix(slim, weights, most), "mix")
+    plan = plan.select(F.col("source").alias("_source"), "source_size", "target", F.col("epochs").alias("_epochs"), F.col("last_key").alias("_last"))
     taken = rows.drop("size", "source_size", "target", "times").withColumnRenamed("_size", "size")
-    taken = taken.join(plan, F.col(source).eqNullSafe(F.col("_source")), "left")
-    extra = F.coalesce((F.col("_key") <= F.col("last_key")).cast("long"), F.lit(0))
-    return taken.withColumn("times", F.col("epochs") + extra).drop("_source", "_key", "epochs", "last_key")
+    taken = taken.join(small(plan, plan.count(), BROADCAST_SOURCES), F.col(source).eqNullSafe(F.col("_source")), "left")
+    extra = F.coalesce((F.col("_key") <= F.col("_last")).cast("long"), F.lit(0))
+    return taken.withColumn("times", F.col("_epochs") + extra).drop("_source", "_key", "_epochs", "_last")
 
 
 def repeat_rows(mixed: DataFrame) -> DataFrame:
