@@ -18,7 +18,10 @@ from salestream.sources.tables import read_table
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the rule ensemble, trained on the labels, finds more likely bad than good."""
     model = rules.train_quality_rules(docs, read_table(spark, sf_dir, "labels"))
-    return rules.score_quality(docs, model).where("predicted = 1").select(docs.columns)
+    scored = rules.score_quality(docs.select(F.struct("*").alias("_row"), "text"), model)
+    # The filter would take a copy of the whole score with it if it could pass the generator.
+    judged = scored.select(F.inline(F.array(F.struct("_row", "predicted"))))
+    return judged.where("predicted = 1").select("_row.*")
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,8 +46,9 @@ def keep_unseen(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each source as often as its target weight asks; a row stands for each time."""
-    size, quality = F.size(split_words(F.col("text"))), mixing.quality_weight(F.col("text"))
-    return mixing.repeat_rows(mixing.mix_sources(docs, [1, 2, 3], size, quality, ["doc_id"])).select(docs.columns)
+    size, quality = F.size(split_words(F.col("_row.text"))), mixing.quality_weight(F.col("_row.text"))
+    rows = docs.select(F.struct("*").alias("_row"), "doc_id", "source")
+    return mixing.repeat_rows(mixing.mix_sources(rows, [1, 2, 3], size, quality, ["doc_id"])).select("_row.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
