@@ -52,6 +52,22 @@ def _finite(x: Column) -> Column:
     return ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))
 
 
+def parse_objects(log: DataFrame, value_column: str = "value") -> DataFrame:
+    """All input columns, ``_object``, whether the text is one standard JSON object, and ``_wrapped``.
+
+    ``_wrapped`` is a variant whose element ``$[0]`` is that object.
+    """
+    carried, value = [F.col(c) for c in log.columns], F.col(value_column)
+    # The text is parsed as the first of two array elements. The second, its own hash, is found
+    # in its place only if the text is one whole value with nothing after it.
+    mark = F.xxhash64(value)
+    wrapped = F.concat(F.lit("["), value, F.lit(","), mark.cast("string"), F.lit("]"))
+    parsed = log.select(*carried, F.try_parse_json(wrapped).alias("_wrapped"))
+    alone = F.try_variant_get(F.col("_wrapped"), "$[1]", "bigint") == mark
+    is_object = F.coalesce(alone, F.lit(False)) & value.rlike(JSON_OBJECT_START)
+    return parsed.select(*carried, is_object.alias("_object"), "_wrapped")
+
+
 def decode_messages(log: DataFrame, dialect: str, value_column: str = "value") -> DataFrame:
     """All input columns plus the twelve decoded columns and ``reject_reason``.
 
@@ -64,15 +80,7 @@ def decode_messages(log: DataFrame, dialect: str, value_column: str = "value") -
     amount_optional = dialect == "camel"
     carried = [F.col(c) for c in log.columns]
     value = F.col(value_column)
-
-    # The text is parsed as the first of two array elements. The second, its own hash, is found
-    # in its place only if the text is one whole value with nothing after it.
-    mark = F.xxhash64(value)
-    wrapped = F.concat(F.lit("["), value, F.lit(","), mark.cast("string"), F.lit("]"))
-    parsed = log.select(*carried, F.try_parse_json(wrapped).alias("_wrapped"))
-    alone = F.try_variant_get(F.col("_wrapped"), "$[1]", "bigint") == mark
-    is_object = F.coalesce(alone, F.lit(False)) & value.rlike(JSON_OBJECT_START)
-    parsed = parsed.select(*carried, is_object.alias("_object"), "_wrapped")
+    parsed = parse_objects(log, value_column)
     fields = parsed.select(
         *carried,
         "_object",
