@@ -7,15 +7,16 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+import contract_oracle as oracle
 from salestream.functions.encode import camel_message, snake_document
 from salestream.operators import rollups
 from salestream.operators.versions import latest_versions
-from salestream.plans import decoding, export, ledger, running
+from salestream.plans import decoding, export, jobs, ledger, running
 from salestream.plans.common import valid_log
 from salestream.sinks.appended import read_rows
 from salestream.sources.messages import read_log_files
 from salestream.streaming import jobs as streams
-from salestream.streaming import bridge_stream, ledger_stream, running_stream, strict_stream
+from salestream.streaming import bridge_stream, ledger_stream, running_stream, strict_stream, takeover_stream
 
 
 def _rows(df):
@@ -240,3 +241,34 @@ def test_console_lines_and_printing(spark):
     rows = spark.createDataFrame([(1, "a"), (2, None)], "seq long, name string")
     assert sorted(format_row(r) for r in rows.collect()) == ["1|a", "2|"]
     print_rows(rows)
+
+
+def test_takeover_goes_on_from_a_stored_ledger(spark, sf001, camel_files, tmp_path, monkeypatch):
+    """Started twice, with one batch repeated after its writes."""
+    folder, files = camel_files
+    root, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
+    stored, totals = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("ledger_snapshot", "category_day_totals"))
+    original, failed = takeover_stream.append_batch, []
+
+    def failing(batch, batch_id, *settings):
+        original(batch, batch_id, *settings)
+        if batch_id == 1 and not failed:
+            failed.append(batch_id)
+            raise RuntimeError("simulated loss after the writes of batch 1")
+
+    monkeypatch.setattr(takeover_stream, "append_batch", failing)
+    start = lambda: takeover_stream.start_takeover_stream(read_log_files(spark, folder, max_files_per_trigger=2), stored, root, checkpoint)
+    _release(files, folder, 0, 3)
+    with pytest.raises(Exception, match="simulated loss"):
+        start().awaitTermination()
+    _release(files, folder, 3, len(files))
+    start().awaitTermination()
+
+    valid = oracle.valid_rows([r.asDict() for r in spark.read.parquet(f"{sf001}/txn_log.parquet").collect()])
+    merged, _, changes, _ = oracle.replay(valid, {r.transaction_id: r.asDict() for r in stored.collect()})
+    found = takeover_stream.sales_changes(spark, root).select("seq", "kind", "transaction_id", "transaction_date", "category", "amount")
+    assert _rows(found) == sorted(changes)
+    ledger_rows = takeover_stream.current_ledger(spark, root, stored).collect()
+    assert {r.transaction_id: r.total_amount for r in ledger_rows} == {k: r["total_amount"] for k, r in merged.items()}
+    found = {(r.transaction_date, r.category): r.total_sales for r in takeover_stream.current_totals(spark, root, totals).collect()}
+    assert found == {(r.transaction_date, r.category): r.total_sales for r in jobs.ledger_incremental_job(spark, sf001).collect()}
