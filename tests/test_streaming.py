@@ -272,3 +272,14 @@ def test_takeover_goes_on_from_a_stored_ledger(spark, sf001, camel_files, tmp_pa
     assert {r.transaction_id: r.total_amount for r in ledger_rows} == {k: r["total_amount"] for k, r in merged.items()}
     found = {(r.transaction_date, r.category): r.total_sales for r in takeover_stream.current_totals(spark, root, totals).collect()}
     assert found == {(r.transaction_date, r.category): r.total_sales for r in jobs.ledger_incremental_job(spark, sf001).collect()}
+
+
+def test_takeover_changes_of_a_micro_batch(spark):
+    """A busy id and a stored one; the sales are made up for the test."""
+    sales = [(seq, "busy", "x", float(seq)) for seq in range(10, 200)] + [(300, "stored", "y", 7.0)]
+    day = F.lit("2025-01-02T03:04:05").cast("timestamp_ntz")
+    valid = spark.createDataFrame(sales, "seq long, transaction_id string, product_category string, total_amount double").withColumn("transaction_date", day)
+    before = spark.sql("SELECT 'stored' AS transaction_id, DATE'2024-12-31' AS transaction_date, 'z' AS category, 5.0D AS amount")
+    found = takeover_stream.changes_of(valid, before).select("seq", "kind", "category", "amount")
+    taken = [(seq, "retract", "x", 1.0 - seq) for seq in range(11, 200)] + [(300, "retract", "z", -5.0)]
+    assert _rows(found) == sorted([(seq, "add", category, amount) for seq, _, category, amount in sales] + taken)
