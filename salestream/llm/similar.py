@@ -133,15 +133,17 @@ def entries(tokens: np.ndarray, counts: np.ndarray, frequent: float, percent: in
 
 
 def index_sets(gram: int, percent: int, counts: np.ndarray):
+    """The index entries of each partition's different sets."""
     frequent = counts.mean() + 6 * counts.mean() ** 0.5 + 6
     def run(batches):
-        keys, found = [], []
+        keys, found, seen = [], [], set()
         def flush():
             lengths = [len(f) for f in found]
             return pa.RecordBatch.from_pydict({"entry": np.concatenate(found).view(np.int64), "node": np.repeat(np.array(keys, np.int64), lengths)})
         for _, tokens in sets_of(batches, gram):
-            if len(tokens) > 1:
-                keys.append(set_key(tokens))
+            if len(tokens) > 1 and (key := set_key(tokens)) not in seen:
+                seen.add(key)
+                keys.append(key)
                 found.append(entries(tokens, counts, frequent, percent))
             if len(keys) == 1000:
                 yield flush()
@@ -185,10 +187,13 @@ def about(nodes: DataFrame, name: str) -> DataFrame:
 
 
 def tokens_of(wanted: DataFrame, documents: DataFrame, nodes: DataFrame, gram: int) -> DataFrame:
-    """The shingles of each wanted set, from one text that has it."""
+    """The shingles of each wanted set, from one text that has it.
+
+    They come dealt out by ``node``, so joins by it leave them where they are.
+    """
     holders = materialize(nodes.join(wanted, "node", "left_semi").select("doc_id"), "holders")
     texts = documents.join(small(holders, holders.count(), BROADCAST_ROWS), "doc_id", "left_semi")
-    return materialize(texts.mapInArrow(list_tokens(gram), "node long, tokens array<long>").dropDuplicates(["node"]), "tokens")
+    return texts.mapInArrow(list_tokens(gram), "node long, tokens array<long>").dropDuplicates(["node"])
 
 
 def similar_pairs(pairs: DataFrame, documents: DataFrame, nodes: DataFrame, gram: int, percent: int) -> DataFrame:
@@ -204,6 +209,16 @@ def similar_pairs(pairs: DataFrame, documents: DataFrame, nodes: DataFrame, gram
     return both.where(100 * F.col("common") >= percent * union).select("a", "b")
 
 
+def shared_rows(index: DataFrame) -> DataFrame:
+    """The index entries that several sets have, each set being its own ``root`` so far.
+
+    Most entries belong to one set only. They are dropped where the index arrives, after its only shuffle.
+    """
+    rows = index.repartition("entry").distinct()
+    shared = rows.groupBy("entry").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("entry")
+    return materialize(rows.join(shared, "entry", "left_semi").withColumn("root", F.col("node")), "open")
+
+
 def open_rows(index: DataFrame, roots: DataFrame) -> DataFrame:
     """The index entries whose sets lie in more than one component, with each set's ``root``."""
     rows = index.select("entry", "node").join(roots, "node", "left").select("entry", "node", F.coalesce("root", "node").alias("root"))
@@ -309,12 +324,9 @@ def join_similar(documents: DataFrame, gram: int = 5, percent: int = 80, with_li
     )
     nodes = materialize(nodes, "nodes")
     counts = bucket_counts(documents, gram)
-    index = documents.mapInArrow(index_sets(gram, percent, counts), "entry long, node long").distinct()
-    index = materialize(index, "index")
-    roots = index.select("node", F.col("node").alias("root")).limit(0)
+    index = shared_rows(documents.mapInArrow(index_sets(gram, percent, counts), "entry long, node long"))
     links = tried = index.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
     turn, useful = 0, True
-    index = open_rows(index, roots)
     while useful:
         pairs = materialize(leader_pairs(index, turn).join(tried, ["a", "b"], "left_anti"), "pairs")
         similar = materialize(similar_pairs(pairs, documents, nodes, gram, percent), "similar")

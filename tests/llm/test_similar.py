@@ -70,5 +70,22 @@ def test_stored_documents(spark, sf001):
     assert {tuple(r) for r in join_similar(documents, 4, 85).collect()} == all_pairs(texts, 4, 85)
 
 
+def test_what_is_shared_by_none_is_not_stored(spark, monkeypatch):
+    """Of the index only rows of shared entries are written, and no lists of shingles."""
+    texts = {i: " ".join(f"w{i}x{k}" for k in range(100)) for i in range(100)}
+    texts[100] = texts[7] + " more"
+    stored, original = [], similar.materialize
+
+    def recording(rows, name):
+        stored.append(original(rows, name))
+        return stored[-1]
+
+    monkeypatch.setattr(similar, "materialize", recording)
+    documents = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {tuple(r) for r in join_similar(documents, 4, 85).collect()} == all_pairs(texts, 4, 85)
+    assert max(rows.count() for rows in stored) <= len(texts)
+    assert not any("tokens" in rows.columns for rows in stored)
+
+
 def test_no_documents(spark):
     assert join_similar(spark.createDataFrame([], "doc_id long, text string")).count() == 0
