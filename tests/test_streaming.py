@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 import contract_oracle as oracle
+from salestream.functions.decode import decode_messages, valid_transactions
 from salestream.functions.encode import camel_message, snake_document
 from salestream.operators import rollups
 from salestream.operators.versions import latest_versions
@@ -103,6 +104,26 @@ def test_ledger_stream_takes_batches_in_any_order(spark, sf001, camel_files, tmp
     assert _rows(ledger_stream.current_ledger(spark, root)) == _rows(ledger.latest_transactions(spark, sf001))
 
 
+def test_ledger_stream_looks_up_replaced_versions_once(spark, sf001, tmp_path, monkeypatch):
+    log = spark.read.parquet(f"{sf001}/txn_log.parquet").where("seq < 30000")
+    middle = log.agg(F.expr("percentile(seq, 0.5)")).first()[0]
+    original, looked_up = ledger_stream.versions_before, spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def noted(_):
+        looked_up.add(1)
+        return True
+
+    monkeypatch.setattr(ledger_stream, "versions_before", lambda *a: original(*a).where(noted.asNondeterministic()("transaction_id")))
+    root = str(tmp_path / "out")
+    parts = [decode_messages(log.where(part), "camel") for part in (f"seq <= {middle}", f"seq > {middle}")]
+    ledger_stream.create_tables(parts[0], root, "camel")
+    for batch_id, decoded in enumerate(parts):
+        ledger_stream.append_batch(decoded, batch_id, root, documents=f"{root}/documents")
+    first, second = (valid_transactions(decoded).select("transaction_id").distinct() for decoded in parts)
+    assert looked_up.value == first.intersect(second).count() > 0
+
+
 def test_strict_stream_stops_and_goes_on(spark, sf001, camel_files, tmp_path):
     folder, files = camel_files
     root = str(tmp_path / "strict")
